@@ -137,3 +137,43 @@ def compare_with_production(
         "n_test", "candidate_mse", "production_mse",
         F.coalesce(F.col("candidate_mse") < F.col("production_mse"), F.lit(pv is None)).alias("better"),
     )
+
+
+UPSERT_COLUMNS = [SAMPLE_KEY, "received_at", "lot_code", "prediction", "model_version"]
+
+
+def upsert_predictions(current: DataFrame | None, scored: DataFrame, merge_seq: int) -> DataFrame:
+    """The prediction table after merging newly scored rows: one current row per sample_ref.
+
+    The kept row has the greatest received_at; on equal received_at the
+    later merge (greater ``merge_seq``) wins.  Merging the same rows again
+    changes nothing.  A grouped max over an ordering struct reduces each
+    partition before the shuffle, so a sample re-sent many times is
+    combined in pieces.
+    """
+    incoming = scored.select(*UPSERT_COLUMNS).withColumn("_merge", F.lit(merge_seq))
+    if current is not None:
+        base = current.select(*UPSERT_COLUMNS, "_merge") if "_merge" in current.columns else current.select(
+            *UPSERT_COLUMNS).withColumn("_merge", F.lit(-1))
+        incoming = base.unionByName(incoming)
+    kept = incoming.groupBy(SAMPLE_KEY).agg(
+        F.max(F.struct("received_at", "_merge", "lot_code", "prediction", "model_version")).alias("k")
+    )
+    return kept.select(
+        SAMPLE_KEY, F.col("k.received_at").alias("received_at"), F.col("k.lot_code").alias("lot_code"),
+        F.col("k.prediction").alias("prediction"), F.col("k.model_version").alias("model_version"),
+        F.col("k._merge").alias("_merge"),
+    )
+
+
+def prediction_summary_by_lot(predictions: DataFrame) -> DataFrame:
+    """Per lot: rows, scored rows, mean and range of predictions, and the version that scored them."""
+    p = F.col("prediction")
+    return predictions.groupBy("lot_code").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(p).alias("n_scored"),
+        F.avg(p).alias("mean_prediction"),
+        F.min(p).alias("min_prediction"),
+        F.max(p).alias("max_prediction"),
+        F.max("model_version").alias("model_version"),
+    )

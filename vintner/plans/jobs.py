@@ -267,3 +267,21 @@ def promotion_job(release_files: DataFrame, model_versions: DataFrame, workspace
     path = workspace.new_registry_location()
     overwrite_table(state, path)
     return model_versions.sparkSession.read.parquet(path), path
+
+
+# --- prediction table upserts ---------------------------------------------------------------
+
+def merge_predictions(
+    scored: DataFrame, current_path: str | None, merge_seq: int, workspace: Workspace
+) -> str:
+    """Merges scored rows into the prediction table and writes the result to a new location.
+
+    ``current_path`` is the table's current location (None for the first
+    load).  Returns the new location; the previous state stays readable.
+    """
+    spark = scored.sparkSession
+    current = spark.read.parquet(current_path) if current_path else None
+    merged = scoring.upsert_predictions(current, scored, merge_seq)
+    path = f"{workspace.root}/predictions/state-{merge_seq:06d}-{uuid.uuid4().hex[:8]}"
+    overwrite_table(merged, path)
+    return path

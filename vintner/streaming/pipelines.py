@@ -1,0 +1,146 @@
+"""Structured Streaming versions of the ingest, scoring and metric jobs.
+
+Each stream reads a folder of Parquet files as they land, keeps its
+progress in a checkpoint location, and writes each micro-batch through
+``foreachBatch`` into a table partitioned by ``batch_id`` with dynamic
+partition overwrite.  A batch that is replayed after a failure (written
+but not yet committed to the checkpoint) rewrites its own partition, so
+restarts neither lose nor repeat rows.  Files already processed are
+recorded in the checkpoint and never read again.
+
+* ``start_feature_ingest``: landed lab-export lines to the feature table.
+  Every source file must hold whole landed files (header and data lines
+  together), which is how landed exports are written.
+* ``start_scoring``: scoring rows to predictions, each batch scored with
+  the Production version current when it runs.
+* ``start_latest_metrics``: the metric log to each (run, key)'s latest
+  value, kept in Spark's state store; late rows with a lower step or older
+  time never replace a newer value.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from vintner.operators import landing, scoring
+from vintner.operators.registry import serving_version
+
+BATCH_COL = "batch_id"
+
+
+def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Writes one micro-batch as its own partition; a replay of the same batch replaces it."""
+    (
+        df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COL)
+        .parquet(path)
+    )
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """A batch-partitioned table without its batch column."""
+    return spark.read.parquet(path).drop(BATCH_COL)
+
+
+def _source(spark: SparkSession, folder: str, schema: StructType, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
+def _start(stream: DataFrame, fn: Callable, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
+def start_feature_ingest(
+    spark: SparkSession, source: str, schema: StructType, table_path: str,
+    quarantine_path: str, checkpoint: str, max_files: int | None = 1, available_now: bool = True,
+) -> StreamingQuery:
+    """Streams landed lines into the feature table and wrong-width lines into the quarantine."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(landing.feature_rows(batch), batch_id, table_path)
+        write_batch(landing.csv_quarantine(batch), batch_id, quarantine_path)
+
+    return _start(_source(spark, source, schema, max_files), per_batch, checkpoint, available_now, "feature_ingest")
+
+
+def start_scoring(
+    spark: SparkSession, source: str, schema: StructType, registry: Callable[[], DataFrame],
+    model_name: str, artifact_root: str | None, output_path: str, checkpoint: str,
+    max_files: int | None = 1, available_now: bool = True,
+) -> StreamingQuery:
+    """Streams scoring rows to predictions stamped with the version that scored them.
+
+    ``registry`` returns the current registry state; it is read once per
+    batch, and the model location and stamp come from one row of it.  A
+    batch fails, naming the model, when there is no Production version.
+    """
+    models: dict[str, object] = {}
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        row = serving_version(registry(), model_name)
+        path = scoring.artifact_path(row["source"], artifact_root)
+        if path not in models:
+            models[path] = scoring.load_model(row["source"], artifact_root)
+        scored = scoring.score_table(batch, models[path]).withColumn("model_version", F.lit(str(row["version"])))
+        write_batch(scored, batch_id, output_path)
+
+    return _start(_source(spark, source, schema, max_files), per_batch, checkpoint, available_now, "scoring")
+
+
+def latest_metric_updates(metrics: DataFrame) -> DataFrame:
+    """The streaming aggregate: per (run_uuid, key) the latest row and the number of rows seen."""
+    return metrics.groupBy("run_uuid", "key").agg(
+        F.max(F.struct("step", "logged_at", "value")).alias("latest"),
+        F.count(F.lit(1)).alias("n_logs"),
+    )
+
+
+def start_latest_metrics(
+    spark: SparkSession, source: str, schema: StructType, table_path: str, checkpoint: str,
+    max_files: int | None = 1, available_now: bool = True,
+) -> StreamingQuery:
+    """Keeps each run's latest metric values while the metric log streams in.
+
+    Each batch appends the keys it changed (update mode); ``latest_metrics_table``
+    reads the newest entry per key.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, table_path)
+
+    stream = latest_metric_updates(_source(spark, source, schema, max_files))
+    w = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .queryName("latest_metrics")
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
+def latest_metrics_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The upserted latest-metrics table: per (run_uuid, key) the entry of the newest batch."""
+    updates = spark.read.parquet(table_path)
+    newest = updates.groupBy("run_uuid", "key").agg(
+        F.max(F.struct(BATCH_COL, "latest", "n_logs")).alias("u")
+    )
+    return newest.select(
+        "run_uuid", "key",
+        F.col("u.latest.value").alias("value"),
+        F.col("u.latest.step").alias("step"),
+        F.col("u.latest.logged_at").alias("logged_at"),
+        F.col("u.n_logs").alias("n_logs"),
+    )
