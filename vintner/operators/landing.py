@@ -29,27 +29,29 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, f"^{BOM}", ""), "\r$", "")
 
 
-def _field_count(text: Column) -> Column:
-    return F.size(F.split(text, SEP, -1))
+def headers(lines: DataFrame, columns: list[str] = EXPORT_HEADER) -> DataFrame:
+    """One row per file: its header names (quotes removed), field count, and where each column sits.
 
-
-def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header names (quotes removed) and field count."""
+    ``positions`` holds, for each of ``columns``, its 0-based place in the
+    header or -1 when the header lacks it; it is computed once per file.
+    """
     head = lines.where(F.col("line_no") == 1).select(
         "file_name", F.split(F.regexp_replace(clean_line(F.col("line")), '"', ""), SEP, -1).alias("names")
     )
-    return head.withColumn("expected", F.size("names"))
+    positions = F.array(*[(F.array_position("names", F.lit(c)) - 1).cast("int") for c in columns])
+    return head.withColumn("expected", F.size("names")).withColumn("positions", positions)
 
 
-def classified_lines(lines: DataFrame) -> DataFrame:
+def classified_lines(lines: DataFrame, columns: list[str] = EXPORT_HEADER) -> DataFrame:
     """Every line after line 1, with its cleaned text, field count, its header and a kind.
 
     kind: 'blank' (empty after removing CR), 'bad_width' (field count differs
     from the header's) or 'row'.  Files without a header line are left out.
     """
     data = lines.where(F.col("line_no") > 1).withColumn("text", clean_line(F.col("line")))
-    joined = data.join(bounded_broadcast(headers(lines)), "file_name", "inner")
-    n = _field_count(F.col("text"))
+    data = data.withColumn("fields", F.split(F.col("text"), SEP, -1))
+    joined = data.join(bounded_broadcast(headers(lines, columns)), "file_name", "inner")
+    n = F.size("fields")
     kind = (
         F.when(F.col("text") == "", "blank")
         .when(n != F.col("expected"), "bad_width")
@@ -104,13 +106,11 @@ def parsed_rows(lines: DataFrame, columns: list[str] = EXPORT_HEADER) -> DataFra
     Cells map to columns by header name; an empty cell is null, other cells
     keep their text.  Blank and wrong-width lines give no row.
     """
-    rows = classified_lines(lines).where(F.col("kind") == "row")
-    fields = F.split(F.col("text"), SEP, -1)
+    rows = classified_lines(lines, columns).where(F.col("kind") == "row")
     cells = []
-    for c in columns:
-        pos = F.array_position(F.col("names"), F.lit(c))
-        cell = F.get(fields, (pos - 1).cast("int"))
-        cells.append(F.when(pos > 0, F.when(cell != "", cell)).alias(c))
+    for i, c in enumerate(columns):
+        cell = F.get(F.col("fields"), F.col("positions")[i])
+        cells.append(F.when(cell != "", cell).alias(c))
     return rows.select("file_name", "line_no", *cells)
 
 
