@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from vintner.plans import catalog
+from vintner.plans import catalog, lifecycle
 from vintner.plans.reference_sql import reference_sql, reference_sql_names
 
 TABLES = ["lab_csv_lines", "lab_samples", "scoring_batches", "experiments", "runs", "run_tags",
@@ -25,6 +25,8 @@ def _norm(v):
         return (v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v).isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
@@ -51,6 +53,7 @@ def engines(data_root):
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_report_matches_reference_sql(spark, engines, name):
     for folder, con in engines:
-        got = Counter(tuple(_norm(x) for x in r) for r in getattr(catalog, name)(spark, folder).collect())
+        query = getattr(catalog, name, None) or getattr(lifecycle, name)
+        got = Counter(tuple(_norm(x) for x in r) for r in query(spark, folder).collect())
         want = Counter(tuple(_norm(x) for x in r) for r in con.execute(reference_sql(name)).fetchall())
         assert got == want, f"{name} differs on {folder}: {list((got - want).elements())[:2]} vs {list((want - got).elements())[:2]}"
