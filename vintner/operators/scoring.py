@@ -76,6 +76,11 @@ def _scored_numbers(nums: DataFrame, model: PipelineModel, out: str = "predictio
     return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored
 
 
+def score_samples_prepared(nums: DataFrame, model: PipelineModel) -> DataFrame:
+    """Samples already parsed by ``usable_numbers`` scored with the model: adds ``prediction``."""
+    return _scored_numbers(nums, model)
+
+
 def usable_numbers(samples: DataFrame) -> DataFrame:
     """Usable labelled samples as doubles, the grade kept apart in ``quality`` so the model never sees it."""
     return sample_numbers(samples).where("usable").select(

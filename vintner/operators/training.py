@@ -95,11 +95,13 @@ def training_split(
     """Usable samples with model inputs, split by the seeded key hash.
 
     The two sides are persisted (memory, spilling to disk) because every
-    trial reads them.  ``partitions`` spreads the rows before fitting; a
-    small table can otherwise arrive in a single scan partition.
+    trial reads them.  When the input arrives in fewer than ``partitions``
+    scan partitions (a small table can come as one), the rows are spread
+    over ``partitions`` first; a large input keeps its scan partitions and
+    is not shuffled.
     """
     rows = model_inputs(usable_samples(samples)).withColumn("_is_test", is_test_side(SAMPLE_KEY, seed, fraction))
-    if partitions:
+    if partitions and rows.rdd.getNumPartitions() < partitions:
         rows = rows.repartition(partitions)
     cols = [SAMPLE_KEY, "label", *[input_name(f) for f in FEATURES]]
     train = rows.where(~F.col("_is_test")).select(*cols)
@@ -110,6 +112,11 @@ def training_split(
     return Split(train=train, test=test)
 
 
+def search_partitions(spark: SparkSession, parallelism: int = DEFAULT_PARALLELISM) -> int:
+    """Partitions for a split shared by ``parallelism`` concurrent fits: each gets its share of the cores."""
+    return max(1, spark.sparkContext.defaultParallelism // max(1, parallelism))
+
+
 def fit_random_forest(
     train: DataFrame, num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
@@ -204,8 +211,11 @@ def hyperparameter_search(
             out.update(mse=None, mae=None, r2=None, status="failed")
         return out
 
+    # Start the costliest trials first (trees x leaves at full depth), so the
+    # longest fit overlaps the others instead of running alone at the end.
+    ordered = sorted(settings, key=lambda s: -s["num_trees"] * 2 ** s["max_depth"])
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        trials = sorted(pool.map(run, settings), key=lambda r: r["trial_index"])
+        trials = sorted(pool.map(run, ordered), key=lambda r: r["trial_index"])
     if not any(t["status"] == "ok" for t in trials):
         raise SearchFailed("every trial failed: " + "; ".join(t.get("error", "") for t in trials))
     paths = {t["trial_index"]: t["model_path"] for t in trials if "model_path" in t}

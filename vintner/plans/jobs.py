@@ -125,7 +125,9 @@ def training_job(
     run_name = now.strftime("%Y%m%d-%H%M")
     search_id = uuid.uuid4().hex
     settings = [r.asDict() for r in training.draw_settings(spark, n_trials, seed).collect()]
-    split = training.training_split(samples, seed=seed, partitions=partitions or spark.sparkContext.defaultParallelism)
+    split = training.training_split(
+        samples, seed=seed, partitions=partitions or training.search_partitions(spark, parallelism)
+    )
     try:
         result = training.hyperparameter_search(
             split, settings, search_id, artifact_root=workspace.artifacts, parallelism=parallelism, seed=seed
@@ -167,28 +169,41 @@ def inference_job(
 
 # --- validation -----------------------------------------------------------------------------
 
+VERSIONS_PER_PASS = 8
+
+
 def _version_mse(samples: DataFrame, model_versions: DataFrame, targets: list, artifact_root: str | None) -> DataFrame:
-    """mse of each (name, version) in ``targets`` over all usable samples; one union, one aggregate."""
+    """mse of each (name, version) in ``targets`` over all usable samples.
+
+    The parsed samples are persisted once; versions are scored in groups of
+    ``VERSIONS_PER_PASS`` (a union of one branch per version and one
+    aggregate per group), so the plan stays small however many versions
+    are requested.  Only one row per version reaches the driver.
+    """
     spark = samples.sparkSession
+    schema = "model_name string, model_version int, n_scored bigint, mse double"
     if not targets:
-        return spark.createDataFrame([], "model_name string, model_version int, n_scored bigint, mse double")
+        return spark.createDataFrame([], schema)
     parsed = scoring.usable_numbers(samples).persist(StorageLevel.MEMORY_AND_DISK)
-    branches = []
-    for name, version, source in targets:
-        model = scoring.load_model(source, artifact_root)
-        branches.append(
-            scoring._scored_numbers(parsed, model).select(
-                F.lit(name).alias("model_name"), F.lit(version).cast("int").alias("model_version"),
-                "quality", "prediction",
-            )
-        )
-    scored = reduce(DataFrame.unionByName, branches)
-    out = scored.groupBy("model_name", "model_version").agg(
-        F.count(F.lit(1)).alias("n_scored"), M.mse("quality", "prediction").alias("mse")
-    )
-    rows = out.collect()
-    parsed.unpersist()
-    return spark.createDataFrame(rows, "model_name string, model_version int, n_scored bigint, mse double")
+    rows = []
+    try:
+        for start in range(0, len(targets), VERSIONS_PER_PASS):
+            branches = []
+            for name, version, source in targets[start:start + VERSIONS_PER_PASS]:
+                model = scoring.load_model(source, artifact_root)
+                branches.append(
+                    scoring.score_samples_prepared(parsed, model).select(
+                        F.lit(name).alias("model_name"), F.lit(version).cast("int").alias("model_version"),
+                        "quality", "prediction",
+                    )
+                )
+            scored = reduce(DataFrame.unionByName, branches)
+            rows += scored.groupBy("model_name", "model_version").agg(
+                F.count(F.lit(1)).alias("n_scored"), M.mse("quality", "prediction").alias("mse")
+            ).collect()
+    finally:
+        parsed.unpersist()
+    return spark.createDataFrame(rows, schema)
 
 
 def validate_candidates(

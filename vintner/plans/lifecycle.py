@@ -98,7 +98,7 @@ def evaluate_trial(
 
 def _search(spark: SparkSession, folder: str, workspace: jobs.Workspace) -> training.SearchResult:
     settings = [r.asDict() for r in training.draw_settings(spark).collect()]
-    split = _split(spark, folder)
+    split = training.training_split(Lake(spark, folder).lab_samples, partitions=training.search_partitions(spark))
     try:
         return training.hyperparameter_search(
             split, settings, search_id=jobs.uuid.uuid4().hex, artifact_root=workspace.artifacts
