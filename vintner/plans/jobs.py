@@ -185,12 +185,16 @@ def _version_mse(samples: DataFrame, model_versions: DataFrame, targets: list, a
     if not targets:
         return spark.createDataFrame([], schema)
     parsed = scoring.usable_numbers(samples).persist(StorageLevel.MEMORY_AND_DISK)
+    models: dict[str, object] = {}
     rows = []
     try:
         for start in range(0, len(targets), VERSIONS_PER_PASS):
             branches = []
             for name, version, source in targets[start:start + VERSIONS_PER_PASS]:
-                model = scoring.load_model(source, artifact_root)
+                location = scoring.artifact_path(source, artifact_root)
+                if location not in models:
+                    models[location] = scoring.load_model(location)
+                model = models[location]
                 branches.append(
                     scoring.score_samples_prepared(parsed, model).select(
                         F.lit(name).alias("model_name"), F.lit(version).cast("int").alias("model_version"),
@@ -300,3 +304,50 @@ def merge_predictions(
     path = f"{workspace.root}/predictions/state-{merge_seq:06d}-{uuid.uuid4().hex[:8]}"
     overwrite_table(merged, path)
     return path
+
+
+# --- registry and table writes --------------------------------------------------------------
+
+def registry_with_new_version(model_versions: DataFrame, new_version: DataFrame, now: dt.datetime) -> DataFrame:
+    """The registry with a registered version appended (stage None, status READY)."""
+    row = new_version.select(
+        "name", "version",
+        F.lit(now).cast("timestamp").alias("creation_time"),
+        F.lit(now).cast("timestamp").alias("last_updated_time"),
+        "current_stage", "source", "run_id",
+        F.lit("READY").alias("status"),
+        F.lit(None).cast("string").alias("description"),
+    )
+    return model_versions.select(*REGISTRY_COLUMNS).unionByName(row)
+
+
+def register_best_model(
+    experiments: DataFrame, runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame,
+    model_versions: DataFrame, experiment_name: str, search_name: str, model_name: str,
+    workspace: Workspace, now: dt.datetime | None = None,
+) -> tuple[DataFrame, str]:
+    """Registers the named search's best child as the model's next version and writes the new registry.
+
+    Returns the new version's row and the new registry state's location.
+    """
+    row = registry.register_best_model(
+        experiments, runs, run_tags, run_metrics, model_versions, experiment_name, search_name, model_name
+    )
+    state = registry_with_new_version(model_versions, row, now or dt.datetime.now(dt.timezone.utc))
+    return row, write_registry_state(state, workspace)
+
+
+def transition_to_staging(release_files: DataFrame, model_versions: DataFrame, workspace: Workspace) -> tuple[DataFrame, str]:
+    """Moves eligible requested versions to Staging and writes the new registry to a new location.
+
+    Returns the stored new state (with previous_stage and changed) and its location.
+    """
+    path = workspace.new_registry_location()
+    overwrite_table(registry.transition_stage(release_files, model_versions), path)
+    return model_versions.sparkSession.read.parquet(path), path
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Replaces the table at ``path`` with ``df`` and returns it as stored."""
+    overwrite_table(df, path)
+    return df.sparkSession.read.parquet(path)

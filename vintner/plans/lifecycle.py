@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.operators import features, training
+from vintner.operators import features, tracking, training
 from vintner.plans import jobs
-from vintner.plans.catalog import DEFAULT_EXPERIMENT, DEFAULT_MODEL
+from vintner.plans.catalog import DEFAULT_EXPERIMENT, DEFAULT_MODEL, latest_search_name
 from vintner.session import new_work_dir
 from vintner.sources.lake import Lake
 from vintner.sources.tables import OverwriteOfSourceError, overwrite_table as overwrite
@@ -148,3 +148,37 @@ def promotion_job(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_rejected_count(spark: SparkSession, folder: str) -> int:
     """How many labelled samples were set aside for a missing or unreadable value."""
     return features.assemble_features(Lake(spark, folder).lab_samples).rejected_count()
+
+
+def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table from the labelled samples, written to a new table location."""
+    path = f"{new_work_dir(spark, 'features')}/features"
+    return jobs.write_table(features.build_feature_table(Lake(spark, folder).lab_samples), path)
+
+
+def run_log_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The flattened runs table, written (replacing any previous contents) and read back."""
+    t = Lake(spark, folder)
+    path = f"{new_work_dir(spark, 'runs')}/runs"
+    return jobs.write_table(tracking.run_log_snapshot(t.runs, t.run_tags, t.run_metrics, t.run_params), path)
+
+
+def transition_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible requested versions moved to Staging; the new registry goes to a new location."""
+    t = Lake(spark, folder)
+    state, _ = jobs.transition_to_staging(t.release_files, t.model_versions, jobs.Workspace.create(spark, "staging"))
+    return state.select("name", "version", "previous_stage", "current_stage", "changed")
+
+
+def register_best_model(
+    spark: SparkSession, folder: str, experiment_name: str = DEFAULT_EXPERIMENT,
+    search_name: str | None = None, model_name: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """The best child of the latest named search registered as the model's next version; the registry is rewritten to a new location."""
+    t = Lake(spark, folder)
+    name = search_name if search_name is not None else latest_search_name(spark, folder, experiment_name)
+    row, _ = jobs.register_best_model(
+        t.experiments, t.runs, t.run_tags, t.run_metrics, t.model_versions,
+        experiment_name, name, model_name, jobs.Workspace.create(spark, "register"),
+    )
+    return row
