@@ -379,3 +379,25 @@ def run_log_snapshot(runs: DataFrame, run_tags: DataFrame, run_metrics: DataFram
             F.coalesce("metrics", empty).alias("metrics"),
         )
     )
+
+
+def settings_effect(runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame, run_params: DataFrame) -> DataFrame:
+    """How each search setting relates to holdout error across all trials.
+
+    One row per (setting, value) over children with a numeric mse and that
+    setting recorded: n_trials, mean_mse and best_mse.  Settings are the
+    truncated num_trees, min_leaf_size and max_depth.
+    """
+    trials = trial_results(runs, run_tags, run_metrics, run_params).where(
+        F.col("mse").isNotNull() & ~F.isnan("mse")
+    )
+    long = trials.select(
+        "mse",
+        F.inline(F.array(*[
+            F.struct(F.lit(s).alias("setting"), F.col(s).alias("value"))
+            for s in ("num_trees", "min_leaf_size", "max_depth")
+        ])),
+    ).where(F.col("value").isNotNull())
+    return long.groupBy("setting", "value").agg(
+        F.count(F.lit(1)).alias("n_trials"), F.avg("mse").alias("mean_mse"), F.min("mse").alias("best_mse")
+    )

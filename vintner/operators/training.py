@@ -69,6 +69,11 @@ def forest_pipeline(num_trees: int, min_leaf_size: int, max_depth: int, seed: in
         maxDepth=int(max_depth),
         featureSubsetStrategy="all",
         seed=seed,
+        # Keep each row's node id on the executors and checkpoint it every ten
+        # levels (to spark.checkpoint.dir), so a lost executor never replays a
+        # whole fit from the start.
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, forest])
 

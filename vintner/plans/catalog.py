@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.operators import evaluation, features, landing, registry, samples, tracking
+from vintner.operators import evaluation, features, landing, monitoring, registry, samples, tracking
 from vintner.sources.lake import Lake
 
 DEFAULT_EXPERIMENT = "/Shared/quality/wine-grade/experiments/v1"
@@ -245,3 +245,15 @@ def register_best_model(
         t.experiments, t.runs, t.run_tags, t.run_metrics, t.model_versions,
         experiment_name, name, model_name,
     )
+
+
+# --- monitoring -----------------------------------------------------------------------------
+
+def feature_drift_by_lot(spark: SparkSession, folder: str) -> DataFrame:
+    t = Lake(spark, folder)
+    return monitoring.feature_drift_by_lot(t.scoring_batches, t.lab_samples)
+
+
+def settings_effect(spark: SparkSession, folder: str) -> DataFrame:
+    t = Lake(spark, folder)
+    return tracking.settings_effect(t.runs, t.run_tags, t.run_metrics, t.run_params)
