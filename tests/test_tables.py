@@ -12,3 +12,18 @@ def test_overwrite_replaces_and_refuses_self_overwrite(spark, tmp_dir):
     with pytest.raises(OverwriteOfSourceError):
         overwrite_table(spark.read.parquet(path).where("id > 0"), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_csv_feature_job_reads_text_and_derives(spark, tmp_dir):
+    from vintner.plans.jobs import csv_feature_job
+
+    # A made-up two-sample export for the test.
+    csv = f"{tmp_dir}/export.csv"
+    with open(csv, "w") as f:
+        f.write('"fixed acidity";"volatile acidity";"pH";"quality"\n2.8;3.1;3.2;6\n0.0;20.2;;5\n7,4;0.7;3.5;5\n')
+    out = csv_feature_job(spark, csv, f"{tmp_dir}/features").collect()
+    assert [r.asDict() for r in out] == [
+        {"fixed_acidity": "2.8", "volatile_acidity": "3.1", "pH": "3.2", "quality": "6", "total_acidity": 5.9},
+        {"fixed_acidity": "0.0", "volatile_acidity": "20.2", "pH": None, "quality": "5", "total_acidity": 20.2},
+        {"fixed_acidity": "7,4", "volatile_acidity": "0.7", "pH": "3.5", "quality": "5", "total_acidity": None},
+    ]

@@ -85,6 +85,20 @@ def feature_job(lines: DataFrame, table_path: str, quarantine_path: str | None =
     return lines.sparkSession.read.parquet(table_path)
 
 
+def csv_feature_job(spark: SparkSession, input_path: str, output_path: str, sep: str = ";") -> DataFrame:
+    """One delimited export with a header (every column read as text) to the feature table.
+
+    For a single file or files sharing one header; landed exports whose
+    headers vary go through ``feature_job`` instead, which maps cells by
+    each file's own header.
+    """
+    from vintner.operators.features import build_feature_table
+    from vintner.sources.tables import scan_csv
+
+    overwrite_table(build_feature_table(scan_csv(spark, input_path, sep=sep)), output_path)
+    return spark.read.parquet(output_path)
+
+
 # --- training -------------------------------------------------------------------------------
 
 def experiment_id_for(name: str) -> int:
