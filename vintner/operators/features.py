@@ -5,7 +5,8 @@ Raw tables keep every measurement as text.  The feature step appends
 a column name by an underscore.  Model inputs are the eleven measurements
 read as numbers plus ``total_acidity``, bound by column name so a table
 with reordered columns scores the same.  Everything here is a projection
-or a single grouped aggregate: no row leaves its partition.
+or a single grouped aggregate; rows move only when a small input is spread
+over the cores first (see ``vintner.plans.layout``).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintner.functions.numbers import is_number, is_usable_double, to_number
+from vintner.plans.layout import spread
 from vintner.schema import FEATURES, LABEL, MEASUREMENTS, SAMPLE_KEY, TOTAL_ACIDITY
 
 
@@ -128,7 +130,7 @@ def bad_feature_columns(df: DataFrame) -> Column:
 def unscorable_rows(scoring: DataFrame) -> DataFrame:
     """Scoring rows that cannot be scored, with the names of their bad feature columns."""
     return (
-        scoring.select(SAMPLE_KEY, "lot_code", "received_at", bad_feature_columns(scoring).alias("bad_columns"))
+        spread(scoring).select(SAMPLE_KEY, "lot_code", "received_at", bad_feature_columns(scoring).alias("bad_columns"))
         .where(F.size("bad_columns") > 0)
     )
 
@@ -152,7 +154,7 @@ def feature_profile(df: DataFrame, columns: list[str] | None = None) -> DataFram
             F.max(v).alias(f"max{i}"),
             F.avg(v).alias(f"avg{i}"),
         ]
-    wide = df.agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
+    wide = spread(df).agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
     entries = F.array(
         *[
             F.struct(

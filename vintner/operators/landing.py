@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vintner.functions.numbers import to_number
 from vintner.operators.features import normalized_name
 from vintner.plans.joins import bounded_broadcast
+from vintner.plans.layout import spread
 from vintner.schema import EXPORT_HEADER, TOTAL_ACIDITY
 
 SEP = ";"
@@ -48,7 +49,7 @@ def classified_lines(lines: DataFrame, columns: list[str] = EXPORT_HEADER) -> Da
     kind: 'blank' (empty after removing CR), 'bad_width' (field count differs
     from the header's) or 'row'.  Files without a header line are left out.
     """
-    data = lines.where(F.col("line_no") > 1).withColumn("text", clean_line(F.col("line")))
+    data = spread(lines.where(F.col("line_no") > 1)).withColumn("text", clean_line(F.col("line")))
     data = data.withColumn("fields", F.split(F.col("text"), SEP, -1))
     joined = data.join(bounded_broadcast(headers(lines, columns)), "file_name", "inner")
     n = F.size("fields")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vintner.functions.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, is_test_side
 from vintner.operators.features import bad_feature_columns
+from vintner.plans.layout import spread
 from vintner.schema import SAMPLE_KEY
 
 
@@ -37,7 +38,7 @@ def duplicate_samples(samples: DataFrame) -> DataFrame:
 def latest_scoring_rows(scoring: DataFrame) -> DataFrame:
     """Per sample_ref, the row received last (any one on ties) and how many rows were received."""
     others = [c for c in scoring.columns if c not in (SAMPLE_KEY, "received_at")]
-    latest = scoring.groupBy(SAMPLE_KEY).agg(
+    latest = spread(scoring).groupBy(SAMPLE_KEY).agg(
         F.max(F.struct("received_at", *others)).alias("_r"), F.count(F.lit(1)).alias("n_received")
     )
     return latest.select(*[F.col(f"_r.{c}").alias(c) if c != SAMPLE_KEY else F.col(c) for c in scoring.columns], "n_received")
@@ -49,7 +50,7 @@ def lot_intake_summary(scoring: DataFrame) -> DataFrame:
         (F.unix_micros("received_at") - F.unix_micros("measured_at")).cast("double") / F.lit(1_000_000.0)
     ).cast("bigint")
     unscorable = F.size(bad_feature_columns(scoring)) > 0
-    return scoring.groupBy("lot_code").agg(
+    return spread(scoring).groupBy("lot_code").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct(SAMPLE_KEY).alias("n_samples"),
         F.count(F.when(unscorable, 1)).alias("n_unscorable"),

@@ -22,6 +22,7 @@ from vintner.functions.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, is_test
 from vintner.operators.features import sample_numbers, scoring_numbers
 from vintner.operators.registry import serving_version
 from vintner.operators.training import VECTOR_COL, input_name
+from vintner.plans.layout import spread
 from vintner.schema import FEATURES, SAMPLE_KEY
 
 RUNS_SCHEME = "runs:/"
@@ -42,7 +43,7 @@ def load_model(source: str, artifact_root: str | None = None) -> PipelineModel:
 
 def _predict(model: PipelineModel, df: DataFrame, inputs: list, usable) -> DataFrame:
     """Scores ``df`` with double ``inputs`` (named like the features); null prediction where not usable."""
-    base = df.drop("prediction") if "prediction" in df.columns else df
+    base = spread(df.drop("prediction") if "prediction" in df.columns else df)
     with_inputs = base.select(
         "*",
         *[F.coalesce(expr, F.lit(0.0)).alias(input_name(f)) for f, expr in zip(FEATURES, inputs)],
