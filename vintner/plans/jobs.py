@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 
 from vintner.functions import metrics as M
 from vintner.operators import landing, registry, scoring, training
-from vintner.operators.features import usable_samples
+from vintner.operators.features import build_feature_table, usable_samples
 from vintner.schema import STAGE_NONE, STAGE_STAGING
 from vintner.session import new_work_dir
-from vintner.sources.tables import append_table, overwrite_table
+from vintner.sources.tables import append_table, overwrite_table, scan_csv
 
 REGISTRY_COLUMNS = [
     "name", "version", "creation_time", "last_updated_time", "current_stage",
@@ -92,9 +92,6 @@ def csv_feature_job(spark: SparkSession, input_path: str, output_path: str, sep:
     headers vary go through ``feature_job`` instead, which maps cells by
     each file's own header.
     """
-    from vintner.operators.features import build_feature_table
-    from vintner.sources.tables import scan_csv
-
     overwrite_table(build_feature_table(scan_csv(spark, input_path, sep=sep)), output_path)
     return spark.read.parquet(output_path)
 
