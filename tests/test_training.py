@@ -81,3 +81,28 @@ def test_search_records_failures_without_stopping(spark, samples):
     assert parent.metrics == {"loss": result.trials[0]["mse"]}
     failed = [r for r in runs if r.status == "FAILED"][0]
     assert failed.metrics == {} and failed.params["max_depth"] == 99.0
+
+
+def test_trial_r2_follows_mse_and_test_variance(spark, samples):
+    split = training.training_split(samples, partitions=2)
+    try:
+        _, m = training.evaluate_trial(split, 8, 5, 4)
+        var = split.test.agg(F.var_pop("label")).collect()[0][0]
+    finally:
+        split.unpersist()
+    assert m["r2"] == pytest.approx(1 - m["mse"] / var, rel=1e-9)
+
+
+def test_holdout_predictions_cover_usable_test_rows(spark, samples, tmp_dir):
+    from vintner.functions.split import is_test_side
+    from vintner.operators.features import usable_samples
+
+    split = training.training_split(samples, partitions=2)
+    try:
+        model = training.fit_random_forest(split.train, 5, 5, 3)
+    finally:
+        split.unpersist()
+    out = scoring.holdout_predictions(samples, model)
+    want = usable_samples(samples).where(is_test_side("sample_ref")).count()
+    assert out.count() == want
+    assert out.where(F.abs(F.col("error") - (F.col("prediction") - F.col("quality"))) > 1e-12).count() == 0
