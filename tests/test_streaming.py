@@ -1,7 +1,7 @@
 import datetime as dt
 import math
 
-from vintner.streaming import pipelines
+from vintner.streaming import streams
 
 T0 = dt.datetime(2026, 2, 1)
 SCHEMA = "run_uuid string, key string, value double, logged_at timestamp, step bigint"
@@ -18,9 +18,9 @@ def test_latest_metrics_stream_survives_restarts(spark, tmp_dir):
     schema = spark.createDataFrame([], SCHEMA).schema
     for rows in waves:
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(src)
-        pipelines.start_latest_metrics(spark, src, schema, table, ckpt).awaitTermination()
-    pipelines.start_latest_metrics(spark, src, schema, table, ckpt).awaitTermination()
-    got = {(r.run_uuid, r.key): (r.value, r.step, r.n_logs) for r in pipelines.latest_metrics_table(spark, table).collect()}
+        streams.start_latest_metrics(spark, src, schema, table, ckpt).awaitTermination()
+    streams.start_latest_metrics(spark, src, schema, table, ckpt).awaitTermination()
+    got = {(r.run_uuid, r.key): (r.value, r.step, r.n_logs) for r in streams.latest_metrics_table(spark, table).collect()}
     assert got[("a", "mse")] == (0.5, 1, 2)
     assert math.isnan(got[("b", "mse")][0]) and got[("b", "mse")][2] == 2
     assert got[("a", "r2")] == (0.1, 0, 1)
@@ -38,11 +38,11 @@ def test_ingest_stream_writes_each_line_once(spark, tmp_dir):
     schema = spark.createDataFrame([], schema_ddl).schema
     for rows in files:
         spark.createDataFrame(rows, schema_ddl).coalesce(1).write.mode("append").parquet(src)
-        pipelines.start_feature_ingest(spark, src, schema, table, quarantine, ckpt).awaitTermination()
-        pipelines.start_feature_ingest(spark, src, schema, table, quarantine, ckpt).awaitTermination()
-    out = pipelines.read_batches(spark, table)
+        streams.start_feature_ingest(spark, src, schema, table, quarantine, ckpt).awaitTermination()
+        streams.start_feature_ingest(spark, src, schema, table, quarantine, ckpt).awaitTermination()
+    out = streams.read_batches(spark, table)
     keys = sorted((r.file_name, r.line_no) for r in out.collect())
     assert keys == [("f1", 2), ("f2", 2), ("f2", 3)]
-    assert pipelines.read_batches(spark, quarantine).count() == 1
+    assert streams.read_batches(spark, quarantine).count() == 1
     all_lines = spark.createDataFrame([r for f in files for r in f], schema_ddl)
     assert sorted(map(tuple, landing.feature_rows(all_lines).collect())) == sorted(map(tuple, out.select(*landing.feature_rows(all_lines).columns).collect()))

@@ -81,11 +81,9 @@ def release_request_intake(release_files: DataFrame, model_versions: DataFrame)
     )
 
 
-def stage_gate(release_files: DataFrame, model_versions: DataFrame) -> DataFrame:
-    """Each well-formed request judged on its own: only None or Staging versions may be validated."""
-    reqs = valid_requests(release_files).join(
-        _version_keys(model_versions), ["model_name", "model_version"], "left"
-    )
+def gate_requests(requests: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """Typed requests (path, model_name, model_version) judged on their own against the registry."""
+    reqs = requests.join(_version_keys(model_versions), ["model_name", "model_version"], "left")
     stage = F.col("current_stage")
     eligible = F.coalesce(stage.isin(*ELIGIBLE_FOR_VALIDATION), F.lit(False))
     reason = (
@@ -99,13 +97,18 @@ def stage_gate(release_files: DataFrame, model_versions: DataFrame) -> DataFrame
                        eligible.alias("eligible"), reason.alias("reason"))
 
 
-def transition_stage(release_files: DataFrame, model_versions: DataFrame, to_stage: str = STAGE_STAGING) -> DataFrame:
+def stage_gate(release_files: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """Each well-formed request judged on its own: only None or Staging versions may be validated."""
+    return gate_requests(valid_requests(release_files), model_versions)
+
+
+def transition_requests(requests: DataFrame, model_versions: DataFrame, to_stage: str = STAGE_STAGING) -> DataFrame:
     """The whole registry after moving every eligible requested version to ``to_stage``.
 
     Columns: every registry column, plus previous_stage and changed.
     """
     targets = (
-        stage_gate(release_files, model_versions)
+        gate_requests(requests, model_versions)
         .where("eligible")
         .select(F.col("model_name").alias("name"), F.col("model_version").alias("version"))
         .distinct()
@@ -121,6 +124,11 @@ def transition_stage(release_files: DataFrame, model_versions: DataFrame, to_sta
     )
 
 
+def transition_stage(release_files: DataFrame, model_versions: DataFrame, to_stage: str = STAGE_STAGING) -> DataFrame:
+    """The whole registry after moving every eligible version named by a release file to ``to_stage``."""
+    return transition_requests(valid_requests(release_files), model_versions, to_stage)
+
+
 def latest_version_by_stage(model_versions: DataFrame) -> DataFrame:
     """Per (name, stage): the greatest version as an integer, and how many versions are in it."""
     return model_versions.groupBy("name", F.col("current_stage").alias("stage")).agg(
@@ -185,19 +193,18 @@ def registry_summary(model_versions: DataFrame) -> DataFrame:
     )
 
 
-def latest_request_per_model(release_files: DataFrame) -> DataFrame:
-    """Per model name, the well-formed request committed last (ties: greatest path)."""
+def latest_request_per_model(requests: DataFrame) -> DataFrame:
+    """Per model name, the typed request committed last (ties: greatest path)."""
     return (
-        valid_requests(release_files)
-        .groupBy("model_name")
+        requests.groupBy("model_name")
         .agg(F.max(F.struct("committed_at", "path", "model_version")).alias("r"))
         .select("model_name", F.col("r.model_version").alias("requested_version"), F.col("r.path").alias("path"))
     )
 
 
-def promotion_plan(release_files: DataFrame, model_versions: DataFrame) -> DataFrame:
-    """Per model with a request: the requested version, the Production version before, the action and what gets archived."""
-    reqs = latest_request_per_model(release_files)
+def plan_requests(requests: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """Per model with a typed request: the requested version, the Production version before, the action and what gets archived."""
+    reqs = latest_request_per_model(requests)
     prod = (
         model_versions.where(F.col("current_stage") == STAGE_PRODUCTION)
         .groupBy(F.col("name").alias("model_name"))
@@ -216,19 +223,19 @@ def promotion_plan(release_files: DataFrame, model_versions: DataFrame) -> DataF
     )
 
 
+def promotion_plan(release_files: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """The promotion plan for the latest well-formed release file of each model."""
+    return plan_requests(valid_requests(release_files), model_versions)
+
+
 def promote_to_production(release_files: DataFrame, model_versions: DataFrame) -> DataFrame:
     """The promotion plan as a report: promote, no-op or reject per model."""
     return promotion_plan(release_files, model_versions)
 
 
-def apply_promotions(release_files: DataFrame, model_versions: DataFrame) -> DataFrame:
-    """The whole registry after applying each model's latest release request.
-
-    The requested version becomes Production and the model's previous
-    greatest Production version becomes Archived; everything else keeps its
-    stage.  Applying the same requests to the result changes nothing.
-    """
-    plan = promotion_plan(release_files, model_versions).where(F.col("action") == "promoted")
+def apply_plan(plan: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """The whole registry after a promotion plan: promoted versions to Production, the previous one Archived."""
+    plan = plan.where(F.col("action") == "promoted")
     moves = plan.select(
         F.col("model_name").alias("name"), F.col("requested_version").alias("version"),
         F.lit(STAGE_PRODUCTION).alias("_to"),
@@ -247,6 +254,27 @@ def apply_promotions(release_files: DataFrame, model_versions: DataFrame) -> Dat
     )
 
 
+def apply_promotions(release_files: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """The whole registry after applying each model's latest release request.
+
+    The requested version becomes Production and the model's previous
+    greatest Production version becomes Archived; everything else keeps its
+    stage.  Applying the same requests to the result changes nothing.
+    """
+    return apply_plan(promotion_plan(release_files, model_versions), model_versions)
+
+
+def typed_request(spark, model_name: str, version: int, path: str = "request", committed_at=None) -> DataFrame:
+    """One typed request (path, committed_at, model_name, model_version), as a release step issues it."""
+    import datetime as dt
+
+    when = committed_at or dt.datetime.now(dt.timezone.utc)
+    return spark.createDataFrame(
+        [(path, when, model_name, int(version))],
+        "path string, committed_at timestamp, model_name string, model_version int",
+    )
+
+
 def dangling_versions(model_versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Versions whose run is unrecorded, missing or deleted."""
     run_state = runs.select(F.col("run_uuid").alias("run_id"), F.col("lifecycle_stage").alias("_run_stage"))

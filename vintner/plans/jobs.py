@@ -221,16 +221,15 @@ def _version_mse(samples: DataFrame, model_versions: DataFrame, targets: list, a
     return spark.createDataFrame(rows, schema)
 
 
-def validate_candidates(
-    release_files: DataFrame, model_versions: DataFrame, samples: DataFrame,
-    artifact_root: str | None,
+def validate_requests(
+    requests: DataFrame, model_versions: DataFrame, samples: DataFrame, artifact_root: str | None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Every well-formed request gated on stage; eligible versions scored and moved to Staging.
+    """Typed requests gated on stage; eligible versions scored on all usable samples and moved to Staging.
 
     Returns (report, new registry state).  The report has path, model_name,
     model_version, stage_before, eligible, reason, mse and stage_after.
     """
-    gate = registry.stage_gate(release_files, model_versions)
+    gate = registry.gate_requests(requests, model_versions)
     eligible = (
         gate.where("eligible").select("model_name", "model_version").distinct()
         .join(
@@ -251,10 +250,18 @@ def validate_candidates(
         F.when(F.col("eligible"), F.col("mse")).alias("mse"),
         F.when(F.col("eligible"), F.lit(STAGE_STAGING)).otherwise(F.col("current_stage")).alias("stage_after"),
     )
-    state = registry.transition_stage(release_files, model_versions).select(*REGISTRY_COLUMNS)
+    state = registry.transition_requests(requests, model_versions).select(*REGISTRY_COLUMNS)
     return report, state
 
 
+def validate_candidates(
+    release_files: DataFrame, model_versions: DataFrame, samples: DataFrame,
+    artifact_root: str | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Every well-formed release file validated at once; see ``validate_requests``."""
+    return validate_requests(registry.valid_requests(release_files), model_versions, samples, artifact_root)
+
+
 def validation_job(
     release_files: DataFrame, path: str, model_versions: DataFrame, samples: DataFrame,
     artifact_root: str | None, workspace: Workspace | None = None,

@@ -182,3 +182,27 @@ def register_best_model(
         experiment_name, name, model_name, jobs.Workspace.create(spark, "register"),
     )
     return row
+
+
+def release_cycle(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """The whole lifecycle on one data folder, with real artifacts throughout.
+
+    Seeded search on the labelled samples, the best trial registered as the
+    model's next version, that version validated (MSE over all usable
+    samples) and moved to Staging, promoted to Production (the previous
+    Production version archived), and the scoring batches scored with it.
+    Every registry state goes to a new location.  Returns the prediction
+    table, every row stamped with the new version.
+    """
+    from vintner.operators import registry
+
+    t = Lake(spark, folder)
+    ws = jobs.Workspace.create(spark, "release-cycle")
+    trained = jobs.training_job(spark, t.lab_samples, t.model_versions, model_name, DEFAULT_EXPERIMENT, ws)
+    registered = spark.read.parquet(trained.registry_path)
+    request = registry.typed_request(spark, model_name, trained.version, path=f"release/{trained.run_name}")
+    _, staged = jobs.validate_requests(request, registered, t.lab_samples, ws.artifacts)
+    staged = spark.read.parquet(jobs.write_registry_state(staged, ws))
+    promoted = registry.apply_plan(registry.plan_requests(request, staged), staged).drop("changed")
+    promoted = spark.read.parquet(jobs.write_registry_state(promoted, ws))
+    return jobs.inference_job(t.scoring_batches, promoted, model_name, ws.artifacts, f"{ws.root}/predictions")
