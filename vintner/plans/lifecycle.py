@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.operators import features, tracking, training
+from vintner.operators import features, registry, tracking, training
 from vintner.plans import jobs
 from vintner.plans.catalog import DEFAULT_EXPERIMENT, DEFAULT_MODEL, latest_search_name
 from vintner.session import new_work_dir
@@ -194,8 +194,6 @@ def release_cycle(spark: SparkSession, folder: str, model_name: str = DEFAULT_MO
     Every registry state goes to a new location.  Returns the prediction
     table, every row stamped with the new version.
     """
-    from vintner.operators import registry
-
     t = Lake(spark, folder)
     ws = jobs.Workspace.create(spark, "release-cycle")
     trained = jobs.training_job(spark, t.lab_samples, t.model_versions, model_name, DEFAULT_EXPERIMENT, ws)
