@@ -163,7 +163,7 @@ def best_child_run(
     metric: str = "mse", direction: str = "ASC",
 ) -> DataFrame:
     """Per parent id named by a child (existing or not): the child with the best metric."""
-    children = children_with_metric(runs, run_tags, run_metrics, [metric])
+    children = children_with_metric(runs, run_tags, run_metrics, [metric]).where(F.col("parent_run_id").isNotNull())
     return (
         children.groupBy("parent_run_id")
         .agg(
@@ -268,7 +268,7 @@ def top_trials_per_experiment(
 
 def parent_loss_from_children(runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame) -> DataFrame:
     """Per parent with children: the least numeric child mse beside the parent's own logged loss."""
-    children = children_with_metric(runs, run_tags, run_metrics, ["mse"])
+    children = children_with_metric(runs, run_tags, run_metrics, ["mse"]).where(F.col("parent_run_id").isNotNull())
     good = F.col("mse").isNotNull() & ~F.isnan("mse")
     per_parent = children.groupBy("parent_run_id").agg(
         F.count(F.lit(1)).alias("n_children"),
