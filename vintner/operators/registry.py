@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.operators import tracking
+from vintner.plans.scans import ordered_scan
 from vintner.schema import STAGE_ARCHIVED, STAGE_NONE, STAGE_PRODUCTION, STAGE_STAGING
 
 ELIGIBLE_FOR_VALIDATION = (STAGE_NONE, STAGE_STAGING)
@@ -316,16 +317,21 @@ def model_lineage(
 
 
 def version_leaderboard(model_versions: DataFrame, runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
-    """Each model's versions ranked by the mse of the active run they came from."""
+    """Each model's versions ranked by the mse of the active run they came from.
+
+    Null and NaN mse rank last (tied, then by version descending).  Ranks
+    come from a distributed prefix scan, so a model with a huge number of
+    versions is still spread over many tasks.
+    """
     active = tracking.active_runs(runs).select(F.col("run_uuid").alias("run_id"))
     mse = tracking.metric_columns(run_metrics, ["mse"]).withColumnRenamed("run_uuid", "run_id")
     run_mse = active.join(mse, "run_id", "inner")
-    joined = model_versions.join(run_mse, "run_id", "left")
+    joined = model_versions.join(run_mse, "run_id", "left").select("name", "version", "current_stage", "mse")
     bad = F.col("mse").isNull() | F.isnan("mse")
-    w = Window.partitionBy("name").orderBy(bad.asc(), F.col("mse").asc(), F.col("version").desc())
-    return joined.select(
-        "name", "version", "current_stage", "mse", F.row_number().over(w).alias("rank")
+    ranked = ordered_scan(
+        joined, "name", [bad.asc(), F.when(~bad, F.col("mse")).asc(), F.col("version").desc()], number_as="rank"
     )
+    return ranked.select("name", "version", "current_stage", "mse", "rank")
 
 
 class NoMatchingRun(LookupError):

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.functions.numbers import to_number
+from vintner.plans.scans import ordered_scan
 from vintner.schema import TAG_PARENT_RUN, TAG_RUN_NAME
 
 
@@ -282,18 +283,24 @@ def parent_loss_from_children(runs: DataFrame, run_tags: DataFrame, run_metrics:
 
 
 def search_progress(runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame) -> DataFrame:
-    """Per child with a numeric mse: its order in the search and the best mse so far."""
+    """Per child with a numeric mse: its order in the search and the best mse so far.
+
+    The order and running minimum come from a distributed prefix scan
+    (``vintner.plans.scans``), so one search with a huge number of trials is
+    still spread over many tasks.
+    """
     children = children_with_metric(runs, run_tags, run_metrics, ["mse"]).where(
         F.col("mse").isNotNull() & ~F.isnan("mse")
     )
-    order = Window.partitionBy("parent_run_id").orderBy("start_time", "run_uuid")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return children.select(
-        "parent_run_id", "run_uuid", "start_time",
-        F.row_number().over(order).alias("trial_order"),
-        "mse",
-        F.min("mse").over(running).alias("best_so_far"),
+    scanned = ordered_scan(
+        children.select("parent_run_id", "run_uuid", "start_time", "mse"),
+        "parent_run_id",
+        [F.col("start_time").asc(), F.col("run_uuid").asc()],
+        number_as="trial_order",
+        running_min_of="mse",
+        running_min_as="best_so_far",
     )
+    return scanned.select("parent_run_id", "run_uuid", "start_time", "trial_order", "mse", "best_so_far")
 
 
 def failed_trials(runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame) -> DataFrame:
