@@ -57,7 +57,32 @@ def model_inputs(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.col(f).cast("double").alias(input_name(f)) for f in FEATURES])
 
 
-def forest_pipeline(num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED) -> Pipeline:
+def _megabytes(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    t = text.strip().lower().rstrip("b")
+    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(int(t) / (1024 * 1024))
+
+
+def split_stats_budget_mb(spark: SparkSession) -> int:
+    """Memory each tree-fitting task may spend on split statistics, from the configured heap.
+
+    A quarter of the heap shared by the task slots that run at once (the
+    driver's heap and cores in local mode, an executor's otherwise), kept
+    between 16 and 256 MB, MLlib's default.
+    """
+    conf = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        heap = _megabytes(conf.get("spark.driver.memory", "1g"))
+        slots = spark.sparkContext.defaultParallelism
+    else:
+        heap = _megabytes(conf.get("spark.executor.memory", "1g"))
+        slots = int(conf.get("spark.executor.cores", "1"))
+    return max(16, min(256, heap // (4 * max(1, slots))))
+
+
+def forest_pipeline(
+    num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED, stats_budget_mb: int = 256
+) -> Pipeline:
     """An assembler bound to the feature names, then a regression forest."""
     assembler = VectorAssembler(inputCols=[input_name(f) for f in FEATURES], outputCol=VECTOR_COL)
     forest = RandomForestRegressor(
@@ -74,6 +99,7 @@ def forest_pipeline(num_trees: int, min_leaf_size: int, max_depth: int, seed: in
         # whole fit from the start.
         cacheNodeIds=True,
         checkpointInterval=10,
+        maxMemoryInMB=int(stats_budget_mb),
     )
     return Pipeline(stages=[assembler, forest])
 
@@ -126,7 +152,8 @@ def fit_random_forest(
     train: DataFrame, num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
     """A fitted forest pipeline.  ``train`` needs the prefixed inputs and ``label``."""
-    return forest_pipeline(num_trees, min_leaf_size, max_depth, seed).fit(train)
+    budget = split_stats_budget_mb(train.sparkSession)
+    return forest_pipeline(num_trees, min_leaf_size, max_depth, seed, budget).fit(train)
 
 
 def holdout_metrics(model: PipelineModel, test: DataFrame) -> dict:
