@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vintner.functions import metrics as M
 from vintner.functions.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, is_test_side
 from vintner.operators.features import sample_numbers, scoring_numbers
-from vintner.operators.registry import serving_version
+from vintner.operators.registry import NoProductionVersion, serving_version
 from vintner.operators.training import VECTOR_COL, input_name
 from vintner.plans.layout import spread
 from vintner.schema import FEATURES, SAMPLE_KEY
@@ -110,24 +110,20 @@ def holdout_predictions(
     return score_samples(test, model).withColumn("error", F.col("prediction") - F.col("quality"))
 
 
-def mse_of(samples_scored: DataFrame) -> DataFrame:
-    return samples_scored.agg(F.count(F.lit(1)).alias("n"), M.mse("quality", "prediction").alias("mse"))
-
-
 def compare_with_production(
     samples: DataFrame, model_versions: DataFrame, model_name: str, candidate_version: int,
     artifact_root: str | None, seed: int = DEFAULT_SEED, fraction: float = DEFAULT_TEST_FRACTION,
 ) -> DataFrame:
     """Candidate and current Production version scored on the same usable test rows, in one pass."""
     cand = load_model(version_row(model_versions, model_name, candidate_version)["source"], artifact_root)
-    prod_rows = (
-        model_versions.where((F.col("name") == model_name) & (F.col("current_stage") == "Production"))
-        .orderBy(F.col("version").desc()).limit(1).collect()
-    )
+    try:
+        prod_row = serving_version(model_versions, model_name)
+    except NoProductionVersion:
+        prod_row = None
     test = usable_numbers(samples.where(is_test_side(SAMPLE_KEY, seed, fraction)))
     scored = _scored_numbers(test, cand, "cand")
-    if prod_rows:
-        scored = _scored_numbers(scored, load_model(prod_rows[0]["source"], artifact_root), "prod")
+    if prod_row is not None:
+        scored = _scored_numbers(scored, load_model(prod_row["source"], artifact_root), "prod")
     else:
         scored = scored.withColumn("prod", F.lit(None).cast("double"))
     agg = scored.agg(
@@ -135,7 +131,7 @@ def compare_with_production(
         M.mse("quality", "cand").alias("candidate_mse"),
         M.mse("quality", "prod").alias("production_mse"),
     )
-    pv = prod_rows[0]["version"] if prod_rows else None
+    pv = prod_row["version"] if prod_row is not None else None
     return agg.select(
         F.lit(model_name).alias("model_name"),
         F.lit(candidate_version).cast("int").alias("candidate_version"),
