@@ -183,7 +183,7 @@ class NoMatchingExperiment(LookupError):
 
 
 def filter_runs(
-    spark_experiments: DataFrame, runs: DataFrame, run_tags: DataFrame,
+    experiments: DataFrame, runs: DataFrame, run_tags: DataFrame,
     experiment_name: str, run_name: str,
 ) -> DataFrame:
     """The parents named ``run_name`` in the named experiment, and their children.
@@ -194,7 +194,7 @@ def filter_runs(
     """
     ids = [
         r[0]
-        for r in spark_experiments.where(
+        for r in experiments.where(
             (F.col("name") == experiment_name) & (F.col("lifecycle_stage") == "active")
         ).select("experiment_id").limit(2).collect()
     ]
