@@ -27,3 +27,10 @@ def test_csv_feature_job_reads_text_and_derives(spark, tmp_dir):
         {"fixed_acidity": "0.0", "volatile_acidity": "20.2", "pH": None, "quality": "5", "total_acidity": 20.2},
         {"fixed_acidity": "7,4", "volatile_acidity": "0.7", "pH": "3.5", "quality": "5", "total_acidity": None},
     ]
+
+
+def test_locations_match_however_spelled():
+    from vintner.sources.tables import _path_part
+
+    assert _path_part("hdfs://nn:8020/data/t/part-0.parquet").startswith(_path_part("hdfs:///data/t") + "/")
+    assert _path_part("file:/tmp/x/") == _path_part("/tmp/x")

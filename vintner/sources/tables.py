@@ -39,22 +39,27 @@ def scan_csv(
     return reader.csv(path)
 
 
-def _local_path(uri: str) -> str:
+def _path_part(uri: str) -> str:
+    """The path of a location without scheme or authority, normalised.
+
+    ``hdfs:///t``, ``hdfs://nn:8020/t`` and ``/t`` all give ``/t``, so a
+    location is recognised however it is spelled (a same-path location on
+    another file system is refused too, which errs on the safe side).
+    """
     parsed = urlparse(uri)
+    path = parsed.path or uri
     if parsed.scheme in ("", "file"):
-        return os.path.normpath(os.path.abspath(parsed.path or uri))
-    return uri.rstrip("/")
+        path = os.path.abspath(path)
+    return os.path.normpath(path)
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
     """True when any file the DataFrame scans lies under ``path``."""
-    target = _local_path(path)
-    prefix = target + ("/" if not target.endswith("/") else "")
-    for f in df.inputFiles():
-        src = _local_path(f)
-        if src == target or src.startswith(prefix):
-            return True
-    return False
+    target = _path_part(path)
+    prefix = target.rstrip("/") + "/"
+    return any(
+        src == target or src.startswith(prefix) for src in (_path_part(f) for f in df.inputFiles())
+    )
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
