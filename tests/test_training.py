@@ -106,3 +106,25 @@ def test_holdout_predictions_cover_usable_test_rows(spark, samples, tmp_dir):
     want = usable_samples(samples).where(is_test_side("sample_ref")).count()
     assert out.count() == want
     assert out.where(F.abs(F.col("error") - (F.col("prediction") - F.col("quality"))) > 1e-12).count() == 0
+
+
+def test_exact_forest_predicts_cell_means(spark):
+    # Made-up rows: two binary features that both move the label; the other inputs are constant.
+    import random
+
+    rnd = random.Random(7)
+    rows = [
+        (f"s{i}", a, b, 3.0 + 2 * a + b + rnd.choice([0.0, 1.0]))
+        for i, (a, b) in enumerate([(a, b) for a in (0.0, 1.0) for b in (0.0, 1.0)] * 50)
+    ]
+    df = spark.createDataFrame(rows, "sample_ref string, a double, b double, label double")
+    inputs = [F.col("a") if f == "fixed_acidity" else F.col("b") if f == "alcohol" else F.lit(0.0) for f in training.FEATURES]
+    train = df.select("sample_ref", "a", "b", "label", *[c.alias(training.input_name(f)) for c, f in zip(inputs, training.FEATURES)])
+    model = training.fit_random_forest(train, 3, 1, 2, bootstrap=False)
+    scored = model.transform(train).select("a", "b", "label", "prediction")
+    means = {(r.a, r.b): r.m for r in df.groupBy("a", "b").agg(F.avg("label").alias("m")).collect()}
+    for r in scored.collect():
+        assert r.prediction == pytest.approx(means[(r.a, r.b)], abs=1e-12)
+    m = training.holdout_metrics(model, train)
+    brute = sum((r.label - means[(r.a, r.b)]) ** 2 for r in scored.collect()) / scored.count()
+    assert m["mse"] == pytest.approx(brute, abs=1e-12)

@@ -81,9 +81,10 @@ def split_stats_budget_mb(spark: SparkSession) -> int:
 
 
 def forest_pipeline(
-    num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED, stats_budget_mb: int = 256
+    num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED, stats_budget_mb: int = 256,
+    bootstrap: bool = True,
 ) -> Pipeline:
-    """An assembler bound to the feature names, then a regression forest."""
+    """An assembler bound to the feature names, then a regression forest (bootstrapped by default)."""
     assembler = VectorAssembler(inputCols=[input_name(f) for f in FEATURES], outputCol=VECTOR_COL)
     forest = RandomForestRegressor(
         featuresCol=VECTOR_COL,
@@ -100,6 +101,7 @@ def forest_pipeline(
         cacheNodeIds=True,
         checkpointInterval=10,
         maxMemoryInMB=int(stats_budget_mb),
+        bootstrap=bootstrap,
     )
     return Pipeline(stages=[assembler, forest])
 
@@ -149,11 +151,12 @@ def search_partitions(spark: SparkSession, parallelism: int = DEFAULT_PARALLELIS
 
 
 def fit_random_forest(
-    train: DataFrame, num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED
+    train: DataFrame, num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED,
+    bootstrap: bool = True,
 ) -> PipelineModel:
     """A fitted forest pipeline.  ``train`` needs the prefixed inputs and ``label``."""
     budget = split_stats_budget_mb(train.sparkSession)
-    return forest_pipeline(num_trees, min_leaf_size, max_depth, seed, budget).fit(train)
+    return forest_pipeline(num_trees, min_leaf_size, max_depth, seed, budget, bootstrap).fit(train)
 
 
 def holdout_metrics(model: PipelineModel, test: DataFrame) -> dict:
