@@ -41,10 +41,17 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one when the session has none."""
+    """The cluster's shared checkpoint folder.
+
+    A local session without one (a laptop or a test) gets a fresh folder of
+    its own; on a cluster a machine-local folder would not be shared, so the
+    setting is required there.
+    """
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="vintner-")
     spark.sparkContext.setCheckpointDir(local)
     return local
