@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage or keep artifacts (models, stream progress,
 registry states) write under the cluster's shared checkpoint folder,
-``spark.checkpoint.dir``.  A session without one (a laptop or a test) gets a
-fresh folder of its own.
+``spark.checkpoint.dir``.  A local session without one (a laptop or a test)
+gets a fresh folder of its own; a cluster session must set it.
 """
 
 from __future__ import annotations
