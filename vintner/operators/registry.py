@@ -334,6 +334,34 @@ def version_leaderboard(model_versions: DataFrame, runs: DataFrame, run_metrics:
     return ranked.select("name", "version", "current_stage", "mse", "rank")
 
 
+def release_audit(release_files: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """One row per release file: what intake, the stage gate and promotion each make of it.
+
+    Columns: path, committed_at, model_name, model_version, valid, reason,
+    current_stage (when the version is known), eligible (for validation),
+    latest (the model's request promotion would apply) and promotion
+    ('superseded' for an earlier request of the same model, else the
+    promotion action; null when the file is malformed).
+    """
+    intake = release_request_intake(release_files, model_versions)
+    plan = promotion_plan(release_files, model_versions).select(
+        "model_name", F.col("requested_version").alias("_req"), "action"
+    )
+    latest = latest_request_per_model(valid_requests(release_files)).select(
+        F.col("path"), F.lit(True).alias("latest")
+    )
+    joined = intake.join(latest, "path", "left").join(plan, "model_name", "left")
+    is_latest = F.coalesce(F.col("latest"), F.lit(False))
+    return joined.select(
+        "path", "committed_at", "model_name", "model_version", "valid", "reason", "current_stage",
+        (F.col("valid") & F.coalesce(F.col("current_stage").isin(*ELIGIBLE_FOR_VALIDATION), F.lit(False))).alias("eligible"),
+        is_latest.alias("latest"),
+        F.when(~F.col("valid"), F.lit(None).cast("string"))
+        .when(is_latest, F.col("action"))
+        .otherwise("superseded").alias("promotion"),
+    )
+
+
 class NoMatchingRun(LookupError):
     """Raised when no parent or child run matches a registration request."""
 

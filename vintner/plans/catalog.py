@@ -220,6 +220,11 @@ def promote_to_production(spark: SparkSession, folder: str) -> DataFrame:
     return registry.promote_to_production(t.release_files, t.model_versions)
 
 
+def release_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Lake(spark, folder)
+    return registry.release_audit(t.release_files, t.model_versions)
+
+
 def dangling_versions(spark: SparkSession, folder: str) -> DataFrame:
     t = Lake(spark, folder)
     return registry.dangling_versions(t.model_versions, t.runs)
