@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from vintner.functions import metrics as M
 from vintner.functions.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, is_test_side, unit_draw
-from vintner.operators.features import usable_samples
+from vintner.operators.features import sample_numbers
+from vintner.plans.layout import spread
 from vintner.schema import FEATURES, SAMPLE_KEY
 
 # Model inputs are held in columns named with this prefix, so a scored table
@@ -112,10 +113,11 @@ class Split:
 
     train: DataFrame
     test: DataFrame
+    cached: DataFrame | None = None
 
     def unpersist(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def training_split(
@@ -127,22 +129,28 @@ def training_split(
 ) -> Split:
     """Usable samples with model inputs, split by the seeded key hash.
 
-    The two sides are persisted (memory, spilling to disk) because every
-    trial reads them.  When the input arrives in fewer than ``partitions``
-    scan partitions (a small table can come as one), the rows are spread
-    over ``partitions`` first; a large input keeps its scan partitions and
-    is not shuffled.
+    The parsed rows are persisted once (memory, spilling to disk) because
+    every trial reads them; the train and test sides are filters over that
+    copy.  When the input arrives in fewer than ``partitions`` scan
+    partitions (a small table can come as one), the raw rows are spread over
+    ``partitions`` before parsing; a large input keeps its scan partitions
+    and is not shuffled.
     """
-    rows = model_inputs(usable_samples(samples)).withColumn("_is_test", is_test_side(SAMPLE_KEY, seed, fraction))
-    if partitions and rows.rdd.getNumPartitions() < partitions:
-        rows = rows.repartition(partitions)
+    raw = spread(samples, partitions) if partitions else samples
     cols = [SAMPLE_KEY, "label", *[input_name(f) for f in FEATURES]]
-    train = rows.where(~F.col("_is_test")).select(*cols)
-    test = rows.where(F.col("_is_test")).select(*cols)
+    # Parse every cell once: the usable flag is kept as a column of the
+    # persisted copy and filtered there, rather than re-parsed in a filter.
+    rows = (
+        model_inputs(sample_numbers(raw))
+        .withColumn("_is_test", is_test_side(SAMPLE_KEY, seed, fraction))
+        .select(*cols, "usable", "_is_test")
+    )
     if persist:
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
-        test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    return Split(train=train, test=test)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    usable = rows.where(F.col("usable"))
+    train = usable.where(~F.col("_is_test")).select(*cols)
+    test = usable.where(F.col("_is_test")).select(*cols)
+    return Split(train=train, test=test, cached=rows if persist else None)
 
 
 def search_partitions(spark: SparkSession, parallelism: int = DEFAULT_PARALLELISM) -> int:
