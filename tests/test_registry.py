@@ -88,3 +88,29 @@ def test_transition_moves_only_eligible(spark):
     files = _files(spark, ['{"model_name": "M", "model_version": 1}', '{"model_name": "M", "model_version": 2}'])
     state = {(r.name, r.version): (r.current_stage, r.changed) for r in registry.transition_stage(files, mv).collect()}
     assert state == {("M", 1): ("Staging", True), ("M", 2): ("Production", False), ("N", 1): ("None", False)}
+
+
+def test_register_best_model_names_missing_search(spark, data_root):
+    from vintner.sources.lake import Lake
+
+    t = Lake(spark, f"{data_root}/sf0.001")
+    with pytest.raises(registry.NoMatchingRun, match="no-such-search"):
+        registry.register_best_model(
+            t.experiments, t.runs, t.run_tags, t.run_metrics, t.model_versions,
+            "/Shared/quality/wine-grade/experiments/v1", "no-such-search", "M",
+        )
+
+
+def test_register_best_model_starts_new_models_at_version_one(spark, data_root):
+    from vintner.plans import catalog
+    from vintner.sources.lake import Lake
+
+    folder = f"{data_root}/sf0.01"
+    t = Lake(spark, folder)
+    name = catalog.latest_search_name(spark, folder)
+    row = registry.register_best_model(
+        t.experiments, t.runs, t.run_tags, t.run_metrics, t.model_versions,
+        "/Shared/quality/wine-grade/experiments/v1", name, "a-brand-new-model",
+    ).collect()[0]
+    assert (row.version, row.current_stage) == (1, "None")
+    assert row.source == f"runs:/{row.run_id}/model"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vintner.operators import tracking
 from vintner.plans.scans import ordered_scan
-from vintner.schema import STAGE_ARCHIVED, STAGE_NONE, STAGE_PRODUCTION, STAGE_STAGING
+from vintner.schema import STAGE_ARCHIVED, STAGE_NONE, STAGE_PRODUCTION, STAGE_STAGING, TAG_PARENT_RUN, TAG_RUN_NAME
 
 ELIGIBLE_FOR_VALIDATION = (STAGE_NONE, STAGE_STAGING)
 
@@ -384,21 +384,22 @@ def register_best_model(
     ]
     if not exp_ids:
         raise NoMatchingRun(f"no active experiment named {experiment_name!r} (search {search_name!r})")
+    # Look the search up by its name and parent link: the tag scans filter on the
+    # value, and metrics are reduced for the few candidate runs only.
+    active = tracking.active_runs(runs).select("run_uuid", "start_time", "experiment_id")
+    with_parent = run_tags.where(F.col("key") == TAG_PARENT_RUN).select("run_uuid")
     parents = (
-        tracking.best_parent_run(runs.where(F.col("experiment_id").isin(exp_ids)), run_tags, run_metrics)
-        .where(F.col("run_name") == search_name)
+        active.where(F.col("experiment_id").isin(exp_ids))
+        .join(tracking.runs_tagged(run_tags, TAG_RUN_NAME, search_name), "run_uuid", "left_semi")
+        .join(with_parent, "run_uuid", "left_anti")
     )
-    parent = parents.select("run_uuid").collect()
-    if not parent:
+    parent = tracking.best_of(parents, run_metrics, "loss", "ASC")
+    if not parent or parent[0][0] is None:
         raise NoMatchingRun(f"no parent run named {search_name!r} in experiment {experiment_name!r}")
     parent_id = parent[0][0]
-    child = (
-        tracking.best_child_run(runs, run_tags, run_metrics, metric=metric, direction=direction)
-        .where(F.col("parent_run_id") == parent_id)
-        .select("run_uuid")
-        .collect()
-    )
-    if not child:
+    children = active.join(tracking.runs_tagged(run_tags, TAG_PARENT_RUN, parent_id), "run_uuid", "left_semi")
+    child = tracking.best_of(children, run_metrics, metric, direction)
+    if not child or child[0][0] is None:
         raise NoMatchingRun(f"search {search_name!r} in experiment {experiment_name!r} has no child runs")
     child_id = child[0][0]
     latest = model_versions.where(F.col("name") == model_name).agg(F.max("version").alias("v")).collect()[0][0]

@@ -178,6 +178,26 @@ def best_child_run(
     )
 
 
+def runs_tagged(run_tags: DataFrame, key: str, values) -> DataFrame:
+    """Distinct run ids with a tag ``key`` whose value is one of ``values`` (a pushed-down scan filter)."""
+    vals = [values] if isinstance(values, str) else list(values)
+    return run_tags.where((F.col("key") == key) & F.col("value").isin(vals)).select("run_uuid").distinct()
+
+
+def latest_metric_of(run_metrics: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """(run_uuid, key's latest value) for the candidate runs only, restricted before aggregating."""
+    log = run_metrics.where(F.col("key") == key).join(candidates.select("run_uuid"), "run_uuid", "left_semi")
+    return log.groupBy("run_uuid").agg(F.max(_latest_struct()).alias("_l")).select(
+        "run_uuid", F.col("_l.value").alias(key)
+    )
+
+
+def best_of(candidates: DataFrame, run_metrics: DataFrame, metric: str, direction: str = "ASC") -> list:
+    """The run ids of the candidates ranked first by ``metric`` (null and NaN last, latest start, run id)."""
+    scored = candidates.join(latest_metric_of(run_metrics, candidates, metric), "run_uuid", "left")
+    return scored.agg(F.min(_rank_struct(F.col(metric), direction)).alias("b")).select("b.run_uuid").collect()
+
+
 class NoMatchingExperiment(LookupError):
     """Raised when an experiment name matches no active experiment."""
 
@@ -202,15 +222,22 @@ def filter_runs(
         raise NoMatchingExperiment(
             f"experiment {experiment_name!r} matches {len(ids)} active experiments, expected one"
         )
-    linked = linked_runs(runs, run_tags)
-    parents = linked.where(
-        (F.col("experiment_id") == F.lit(ids[0]))
-        & ~F.col("is_child")
-        & (F.col("run_name") == run_name)
+    active = active_runs(runs)
+    parents = (
+        active.where(F.col("experiment_id") == F.lit(ids[0]))
+        .join(runs_tagged(run_tags, TAG_RUN_NAME, run_name), "run_uuid", "left_semi")
+        .join(run_tags.where(F.col("key") == TAG_PARENT_RUN).select("run_uuid"), "run_uuid", "left_anti")
+        .withColumn("parent_run_id", F.lit(None).cast("string"))
+        .withColumn("run_name", F.lit(run_name))
     )
-    children = linked.where(F.col("is_child")).join(
-        parents.select(F.col("run_uuid").alias("parent_run_id")), "parent_run_id", "left_semi"
+    child_links = (
+        run_tags.where(F.col("key") == TAG_PARENT_RUN)
+        .select("run_uuid", F.col("value").alias("parent_run_id"))
+        .join(parents.select(F.col("run_uuid").alias("parent_run_id")), "parent_run_id", "left_semi")
+        .distinct()
     )
+    names = run_tags.where(F.col("key") == TAG_RUN_NAME).select("run_uuid", F.col("value").alias("run_name")).distinct()
+    children = active.join(child_links, "run_uuid", "inner").join(names, "run_uuid", "left")
     cols = ["run_uuid", "parent_run_id", "run_name", "status", "start_time"]
     return parents.select(*cols, F.lit(True).alias("is_parent")).unionByName(
         children.select(*cols, F.lit(False).alias("is_parent"))
