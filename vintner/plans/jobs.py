@@ -186,10 +186,12 @@ VERSIONS_PER_PASS = 8
 def _version_mse(samples: DataFrame, model_versions: DataFrame, targets: list, artifact_root: str | None) -> DataFrame:
     """mse of each (name, version) in ``targets`` over all usable samples.
 
-    The parsed samples are persisted once; versions are scored in groups of
-    ``VERSIONS_PER_PASS`` (a union of one branch per version and one
-    aggregate per group), so the plan stays small however many versions
-    are requested.  Only one row per version reaches the driver.
+    The parsed samples are persisted once.  Versions are taken in groups of
+    ``VERSIONS_PER_PASS``: every model of a group scores each row in the same
+    projection and one aggregate computes all of the group's errors, so a
+    group costs a single pass over the samples and the plan stays small
+    however many versions are requested.  Only one row per version reaches
+    the driver.
     """
     spark = samples.sparkSession
     schema = "model_name string, model_version int, n_scored bigint, mse double"
@@ -200,22 +202,20 @@ def _version_mse(samples: DataFrame, model_versions: DataFrame, targets: list, a
     rows = []
     try:
         for start in range(0, len(targets), VERSIONS_PER_PASS):
-            branches = []
-            for name, version, source in targets[start:start + VERSIONS_PER_PASS]:
+            group = targets[start:start + VERSIONS_PER_PASS]
+            scored = parsed
+            for i, (_, _, source) in enumerate(group):
                 location = scoring.artifact_path(source, artifact_root)
                 if location not in models:
                     models[location] = scoring.load_model(location)
-                model = models[location]
-                branches.append(
-                    scoring.score_samples_prepared(parsed, model).select(
-                        F.lit(name).alias("model_name"), F.lit(version).cast("int").alias("model_version"),
-                        "quality", "prediction",
-                    )
+                scored = scoring.score_samples_prepared(scored, models[location]).withColumnRenamed(
+                    "prediction", f"_p{i}"
                 )
-            scored = reduce(DataFrame.unionByName, branches)
-            rows += scored.groupBy("model_name", "model_version").agg(
-                F.count(F.lit(1)).alias("n_scored"), M.mse("quality", "prediction").alias("mse")
-            ).collect()
+            errors = scored.agg(
+                F.count(F.lit(1)).alias("n"),
+                *[M.mse("quality", f"_p{i}").alias(f"_m{i}") for i in range(len(group))],
+            ).collect()[0]
+            rows += [(name, version, errors["n"], errors[f"_m{i}"]) for i, (name, version, _) in enumerate(group)]
     finally:
         parsed.unpersist()
     return spark.createDataFrame(rows, schema)
