@@ -183,7 +183,7 @@ def inference_job(
 VERSIONS_PER_PASS = 8
 
 
-def _version_mse(samples: DataFrame, model_versions: DataFrame, targets: list, artifact_root: str | None) -> DataFrame:
+def _version_mse(samples: DataFrame, targets: list, artifact_root: str | None) -> DataFrame:
     """mse of each (name, version) in ``targets`` over all usable samples.
 
     The parsed samples are persisted once.  Versions are taken in groups of
@@ -240,7 +240,7 @@ def validate_requests(
         )
         .collect()
     )
-    mses = _version_mse(samples, model_versions, [(r[0], r[1], r[2]) for r in eligible], artifact_root)
+    mses = _version_mse(samples, [(r[0], r[1], r[2]) for r in eligible], artifact_root)
     report = gate.join(mses, ["model_name", "model_version"], "left").select(
         "path", "model_name", "model_version",
         F.col("current_stage").alias("stage_before"),
@@ -284,7 +284,8 @@ def validation_job(
         "reason string, n_scored bigint, mse double, stage_after string"
     )
     if not req["valid"]:
-        return spark.createDataFrame([(path, req["model_name"], req["model_version"], None, False, "malformed", n_scored, None, None)], schema), None
+        row = (path, req["model_name"], req["model_version"], None, False, "malformed", n_scored, None, None)
+        return spark.createDataFrame([row], schema), None
     report, state = validate_candidates(one, model_versions, samples, artifact_root)
     r = report.collect()[0]
     row = (path, r["model_name"], r["model_version"], r["stage_before"], r["eligible"], r["reason"],
