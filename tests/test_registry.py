@@ -114,3 +114,64 @@ def test_register_best_model_starts_new_models_at_version_one(spark, data_root):
     ).collect()[0]
     assert (row.version, row.current_stage) == (1, "None")
     assert row.source == f"runs:/{row.run_id}/model"
+
+
+def _expected_request(body):
+    """The parsing rule in plain Python: a strict JSON object, a string name, an integer or digit-text version."""
+    import json
+
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return None, None, "unparsable"
+    if not isinstance(obj, dict):
+        return None, None, "unparsable"
+    name = obj.get("model_name")
+    name = name if isinstance(name, str) else None
+    raw = obj.get("model_version")
+    version = None
+    if isinstance(raw, int) and not isinstance(raw, bool):
+        version = raw
+    elif isinstance(raw, str) and raw.isascii() and raw.isdigit():
+        version = int(raw)
+    if version is not None and not (-(2 ** 31) <= version < 2 ** 31):
+        version = None
+    if not name:
+        return name, version, "no_name"
+    if version is None:
+        return name, version, "no_version"
+    return name, version, None
+
+
+def test_release_parsing_agrees_with_strict_json(spark):
+    import itertools
+    import json
+    import random
+
+    rnd = random.Random(11)
+    names = ['"Wine-Grade"', '""', "5", "null", None, '"Wine-Grade "']
+    versions = ["3", '"11"', '"1.5"', "2.5", "-3", "null", None, '"abc"', "true", "99999999999", "1e2"]
+    bodies = []
+    for n, v in itertools.product(names, versions):
+        fields = []
+        if n is not None:
+            fields.append(f'"model_name": {n}')
+        if v is not None:
+            fields.append(f'"model_version": {v}')
+        if rnd.random() < 0.3:
+            fields.append('"note": {"by": "ci"}')
+        body = "{\n  " + ",\n  ".join(fields) + "\n}"
+        bodies.append(body)
+        bodies.append(body[:-2] + ",\n}")  # a trailing comma
+        bodies.append(body[: rnd.randrange(1, len(body))])  # truncated
+    bodies += ["[1, 2]", '"text"', "42", json.dumps({"model_name": "M", "model_version": 7})]
+    # Made-up release files for the test.
+    rows = [(f"r/{i:04d}.json", T0, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "path string, committed_at timestamp, body string")
+    got = {r.path: (r.model_name, r.model_version, r.reason) for r in registry.parse_release_requests(df).collect()}
+    for path, _, body in rows:
+        want = _expected_request(body)
+        g = got[path]
+        assert g[2] == want[2], body
+        if want[2] is None:
+            assert g[:2] == want[:2], body
