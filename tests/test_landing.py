@@ -35,3 +35,51 @@ def test_rows_map_cells_by_header_name(spark):
     assert rows[("f2", 2)].fixed_acidity == "12" and rows[("f2", 2)].quality == "1"
     assert rows[("f1", 2)].total_acidity == 3.0
     assert rows[("f1", 6)].citric_acid is None
+
+
+def test_feature_rows_match_a_plain_python_parse(spark, data_root):
+    import re
+    from collections import defaultdict
+
+    import pandas as pd
+
+    path = f"{data_root}/sf0.01/lab_csv_lines.parquet"
+    pdf = pd.read_parquet(path)
+    files = defaultdict(dict)
+    for f, n, line in zip(pdf.file_name, pdf.line_no, pdf.line):
+        files[f][int(n)] = line
+
+    def clean(s):
+        return re.sub("\r$", "", re.sub("^\ufeff", "", s))
+
+    def number(s):
+        t = None if s is None else s.strip(" \t\n\r\f\v")
+        ok = t is not None and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t)
+        return float(t) if ok else None
+
+    want = {}
+    for f, lines in files.items():
+        if 1 not in lines:
+            continue
+        names = clean(lines[1]).replace('"', "").split(";")
+        for n, line in lines.items():
+            text = clean(line)
+            if n == 1 or text == "" or len(text.split(";")) != len(names):
+                continue
+            cells = dict(zip(names, text.split(";")))
+            row = {c: (cells.get(c) or None) for c in EXPORT_HEADER}
+            a, b = number(row["fixed acidity"]), number(row["volatile acidity"])
+            want[(f, n)] = (tuple(row[c] for c in EXPORT_HEADER), None if a is None or b is None else a + b)
+
+    got = {}
+    for r in landing.feature_rows(spark.read.parquet(path)).collect():
+        d = r.asDict()
+        got[(d["file_name"], d["line_no"])] = (
+            tuple(d[c.replace(" ", "_")] for c in EXPORT_HEADER), d["total_acidity"]
+        )
+    assert got.keys() == want.keys()
+    for k, (cells, total) in want.items():
+        assert got[k][0] == cells, k
+        assert (got[k][1] is None) == (total is None), k
+        if total is not None:
+            assert abs(got[k][1] - total) < 1e-12, k
