@@ -6,7 +6,8 @@ resolves one registry row once, and the model location and the version
 stamped on every output row both come from that row.
 
 Scoring is a projection: MLlib evaluates the forest in the JVM inside the
-same stage as the scan, rows never shuffle and keep their partitions.  A
+same stage as the scan, and rows keep their partitions (an input arriving
+in fewer partitions than there are cores is spread over them first).  A
 row with an unusable feature is still scored with placeholder inputs (so
 no row is dropped or split off) and its prediction is then set to null.
 """
