@@ -26,3 +26,16 @@ def test_hot_group_really_spans_several_slices(spark):
     df = spark.createDataFrame([("hot", i) for i in range(2000)], "g string, t int")
     sliced = df.repartitionByRange(8, "g", "t").withColumn("s", F.spark_partition_id())
     assert sliced.select("s").distinct().count() > 1
+
+
+def test_descending_multi_key_order_matches_a_window(spark):
+    rows = [("big", i, None if i % 7 == 0 else float(i % 13)) for i in range(2500)]
+    rows += [("small", i, float(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, version int, mse double")
+    bad = F.col("mse").isNull()
+    order = [bad.asc(), F.col("mse").asc(), F.col("version").desc()]
+    got = ordered_scan(df, "g", order, "rank", partitions=6)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.select("g", "version", "mse", "rank").collect()), key=repr) == sorted(
+        map(tuple, want.select("g", "version", "mse", "rank").collect()), key=repr
+    )
