@@ -46,3 +46,29 @@ def test_ingest_stream_writes_each_line_once(spark, tmp_dir):
     assert streams.read_batches(spark, quarantine).count() == 1
     all_lines = spark.createDataFrame([r for f in files for r in f], schema_ddl)
     assert sorted(map(tuple, landing.feature_rows(all_lines).collect())) == sorted(map(tuple, out.select(*landing.feature_rows(all_lines).columns).collect()))
+
+
+def test_ingest_waits_for_a_header_that_lands_later(spark, tmp_dir):
+    from vintner.operators import landing
+    from vintner.schema import EXPORT_HEADER
+
+    header = ";".join(f'"{c}"' for c in EXPORT_HEADER)
+    row = ";".join(str(i + 1) for i in range(12))
+    schema_ddl = "file_name string, line_no int, line string"
+    src, table, quarantine, ckpt = (f"{tmp_dir}/{x}" for x in ("src", "t", "q", "c"))
+    # The data lines of f1 land before its header; f2 lands whole with the header.
+    waves = [
+        [("f1", 2, row), ("f1", 3, "1;2")],
+        [("f2", 1, header), ("f2", 2, row)],
+        [("f1", 1, header), ("f1", 4, row)],
+    ]
+    schema = spark.createDataFrame([], schema_ddl).schema
+    for rows in waves:
+        spark.createDataFrame(rows, schema_ddl).coalesce(1).write.mode("append").parquet(src)
+        streams.start_feature_ingest(spark, src, schema, table, quarantine, ckpt).awaitTermination()
+    streams.start_feature_ingest(spark, src, schema, table, quarantine, ckpt).awaitTermination()
+    all_lines = spark.createDataFrame([r for w in waves for r in w], schema_ddl)
+    want = landing.feature_rows(all_lines)
+    got = streams.read_batches(spark, table).select(*want.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert [(r.file_name, r.line_no) for r in streams.read_batches(spark, quarantine).collect()] == [("f1", 3)]

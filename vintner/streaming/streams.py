@@ -8,9 +8,9 @@ but not yet committed to the checkpoint) rewrites its own partition, so
 restarts neither lose nor repeat rows.  Files already processed are
 recorded in the checkpoint and never read again.
 
-* ``start_feature_ingest``: landed lab-export lines to the feature table.
-  Every source file must hold whole landed files (header and data lines
-  together), which is how landed exports are written.
+* ``start_feature_ingest``: landed lab-export lines to the feature table;
+  lines that arrive before their file's header wait in a per-batch
+  snapshot until it lands.
 * ``start_scoring``: scoring rows to predictions, each batch scored with
   the Production version current when it runs.
 * ``start_latest_metrics``: the metric log to each (run, key)'s latest
@@ -22,10 +22,11 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vintner.operators import landing, scoring
 from vintner.operators.registry import serving_version
@@ -62,15 +63,50 @@ def _start(stream: DataFrame, fn: Callable, checkpoint: str, available_now: bool
     return w.start()
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def start_feature_ingest(
     spark: SparkSession, source: str, schema: StructType, table_path: str,
     quarantine_path: str, checkpoint: str, max_files: int | None = 1, available_now: bool = True,
 ) -> StreamingQuery:
-    """Streams landed lines into the feature table and wrong-width lines into the quarantine."""
+    """Streams landed lines into the feature table and wrong-width lines into the quarantine.
+
+    A line is parsed once its file's header has arrived, in the same batch
+    or an earlier one.  Headers are logged per batch (``<checkpoint>/headers``);
+    data lines still waiting for their header are kept in a per-batch
+    snapshot (``<checkpoint>/pending``) and resolved by a later batch.  Both
+    are written as the batch's own partition, so a replayed batch rebuilds
+    exactly what it wrote before.
+    """
+    headers_path, pending_path = f"{checkpoint}/headers", f"{checkpoint}/pending"
+    line_schema = StructType([schema["file_name"], schema["line_no"], schema["line"]])
+    logged_schema = StructType([*line_schema.fields, StructField(BATCH_COL, LongType())])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(landing.feature_rows(batch), batch_id, table_path)
-        write_batch(landing.csv_quarantine(batch), batch_id, quarantine_path)
+        lines = batch.select("file_name", "line_no", "line")
+        earlier_headers = _read_or_empty(spark, headers_path, logged_schema).where(F.col(BATCH_COL) < batch_id)
+        # Every batch writes a snapshot with one marker row, so the previous batch's snapshot exists.
+        waiting_before = (
+            _read_or_empty(spark, pending_path, logged_schema)
+            .where((F.col(BATCH_COL) == batch_id - 1) & F.col("file_name").isNotNull())
+        )
+        new_headers = lines.where(F.col("line_no") == 1)
+        write_batch(new_headers, batch_id, headers_path)
+        headers = earlier_headers.drop(BATCH_COL).unionByName(new_headers)
+        data = lines.where(F.col("line_no") > 1).unionByName(waiting_before.drop(BATCH_COL))
+        known = headers.select("file_name").distinct()
+        ready = data.join(known, "file_name", "left_semi")
+        waiting = data.join(known, "file_name", "left_anti")
+        parse_input = ready.unionByName(headers.join(ready.select("file_name").distinct(), "file_name", "left_semi"))
+        write_batch(landing.feature_rows(parse_input), batch_id, table_path)
+        write_batch(landing.csv_quarantine(parse_input), batch_id, quarantine_path)
+        marker = spark.createDataFrame([(None, None, None)], line_schema)
+        write_batch(waiting.unionByName(marker), batch_id, pending_path)
 
     return _start(_source(spark, source, schema, max_files), per_batch, checkpoint, available_now, "feature_ingest")
 
