@@ -24,6 +24,10 @@ def test_latest_metrics_stream_survives_restarts(spark, tmp_dir):
     assert got[("a", "mse")] == (0.5, 1, 2)
     assert math.isnan(got[("b", "mse")][0]) and got[("b", "mse")][2] == 2
     assert got[("a", "r2")] == (0.1, 0, 1)
+    compacted = streams.compact_latest_metrics(spark, table, f"{tmp_dir}/compacted")
+    assert sorted(repr(tuple(r)) for r in compacted.collect()) == sorted(
+        repr(tuple(r)) for r in streams.latest_metrics_table(spark, table).collect()
+    )
 
 
 def test_ingest_stream_writes_each_line_once(spark, tmp_dir):

@@ -180,3 +180,14 @@ def latest_metrics_table(spark: SparkSession, table_path: str) -> DataFrame:
         F.col("u.latest.logged_at").alias("logged_at"),
         F.col("u.n_logs").alias("n_logs"),
     )
+
+
+def compact_latest_metrics(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
+    """Writes the current latest-metrics table (one row per run and key) to ``out_path``.
+
+    The update log keeps one partition per batch, so readers reduce a
+    growing log; a compacted copy lets them read the result directly.
+    The log itself is left in place.
+    """
+    latest_metrics_table(spark, table_path).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
