@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from vintner.llm.components import connected_components
 from vintner.llm.frequencies import corpus_frequencies, slots
 from vintner.llm.textbytes import SPACED, mix, ngrams, split_words, text_bytes, text_slices
+from vintner.plans.joins import bounded_broadcast
 from vintner.session import new_work_dir, shared_dir
 
 CELLS = 64
@@ -73,7 +74,7 @@ def gram_profiles(docs: DataFrame, n: int, threshold_pct: int) -> DataFrame:
                 length = size - -(-threshold_pct * size // 100) + 1
                 prefixes.append(np.sort(keys)[:length].view(np.int64))
                 cells = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=CELLS)
-                histograms.append(np.minimum(cells, 65535).astype(np.uint16).tobytes())
+                histograms.append(np.minimum(cells, 255).astype(np.uint8).tobytes())  # a cut only loosens the bound
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).cast(pa.int64()),
@@ -88,6 +89,12 @@ def gram_profiles(docs: DataFrame, n: int, threshold_pct: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
+def _nearest(sets: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """For each value in ``sets`` the position where ``apart`` is least."""
+    order = np.lexsort((apart, sets))
+    return order[np.concatenate(([True], np.diff(sets[order]) != 0))]
+
+
 def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFrame:
     """Pairs of sets (``a``, ``b``) within each unit that pass the length, position and histogram bounds.
 
@@ -102,7 +109,7 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
         def bounded(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             """All pairs of whole units, a bounded number at a time."""
             unit, side, place, size, ids, root = (rows.column(k).to_numpy() for k in ("unit", "side", "place", "n", "set_id", "root"))
-            cells = np.frombuffer(b"".join(rows.column("histogram").to_pylist()), np.uint16).reshape(-1, CELLS).astype(np.int32)
+            cells = np.frombuffer(b"".join(rows.column("histogram").to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int32)
             edges = np.flatnonzero(np.concatenate(([True], unit[1:] != unit[:-1], [True])))
             ends = np.repeat(edges[1:], np.diff(edges))
             partners = ends - np.arange(len(unit)) - 1
@@ -129,10 +136,8 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
                 keep = apart <= size[x] + size[y] - 2 * least
                 x, y, apart = x[keep], y[keep], apart[keep]
                 if nearest and len(x):
-                    order = np.lexsort((apart, y))
-                    x, y = x[order], y[order]
-                    first = np.concatenate(([True], y[1:] != y[:-1]))
-                    x, y = x[first], y[first]
+                    best = np.unique(np.concatenate([_nearest(x, apart), _nearest(y, apart)]))
+                    x, y = x[best], y[best]
                 a, b = np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])
                 new = [p for p in zip(a.tolist(), b.tolist(), strict=True) if p not in seen]
                 if len(seen) > 500_000:  # only spares repeats within a task; a distinct follows
@@ -161,7 +166,7 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
     """``set_id`` and ``root`` (an id shared by all sets reachable through links) of every linked set."""
     spark = docs.sparkSession
     sets = profiles.where("set_id is not null").groupBy("set_id").agg(F.min_by(F.struct("doc_id", "n_shingles", "prefix", "histogram"), F.coalesce("doc_id", F.lit(2**63 - 1))).alias("s"))
-    sets = sets.select("set_id", "s.*").withColumnRenamed("n_shingles", "n")
+    sets = sets.select("set_id", "s.*").withColumnRenamed("n_shingles", "n").checkpoint()
     postings = sets.select("set_id", F.posexplode("prefix").alias("place", "gram"))
     repeated = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets")).where("n_sets > 1")
     blocks = F.ceil(F.col("n_sets") / BLOCK).cast("int")
@@ -181,7 +186,10 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
     )
     units = members.join(sets.select("set_id", "n", "histogram"), "set_id").checkpoint()
 
-    named = units.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id")
+    tried = _likely_pairs(units.withColumn("root", F.col("set_id")), threshold_pct, nearest=True).checkpoint()
+    # Every set with a likely partner is in some nearest pair, so these are all the sets to compare.
+    paired = tried.select(F.col("a").alias("set_id")).union(tried.select("b")).distinct()
+    named = paired.join(sets.select("set_id", F.col("doc_id").alias("holder")), "set_id").checkpoint()
     grams_dir = new_work_dir(spark, "gram-sets")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,12 +204,12 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
                 )
 
     (
-        named.join(docs.select("doc_id", "text"), named.doc_id.eqNullSafe(docs.doc_id))
+        docs.join(bounded_broadcast(named), F.col("doc_id").eqNullSafe(F.col("holder")))
         .select("set_id", "text")
         .mapInArrow(grams, "set_id long, grams array<long>")
         .write.parquet(grams_dir)
     )
-    stored = spark.read.schema("set_id long, grams array<long>").parquet(grams_dir).dropDuplicates(["set_id"])
+    stored = spark.read.schema("set_id long, grams array<long>").parquet(grams_dir)
 
     def verified(pairs: DataFrame) -> DataFrame:
         left = stored.select(F.col("set_id").alias("a"), F.col("grams").alias("ga"))
@@ -213,7 +221,6 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
             .select("a", "b")
         )
 
-    tried = _likely_pairs(units.withColumn("root", F.col("set_id")), threshold_pct, nearest=True).checkpoint()
     links = verified(tried).checkpoint()
     roots = connected_components(links)
     placed = units.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.llm import bpe, jaccard_join, line_dedup, phrase_index, toxicity, warc
+from vintner.llm import bpe, host_repeats, jaccard_join, line_dedup, phrase_index, secret_scan, sharding, toxicity, warc
 from vintner.sources.lake import Lake
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return host_repeats.main_text(Lake(spark, folder).pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives, equal payloads once, and what reading the archives back gives."""
     records = warc.read_archives(warc.write_archives(Lake(spark, folder).pages))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sixteen shards with equal row counts, copies of a text together."""
+    return sharding.balanced_shards(Lake(spark, folder).documents, shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score, from a model that never saw the labels of held-out documents."""
     lake = Lake(spark, folder)
@@ -62,3 +74,10 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's near-duplicate group: word 3-grams, similarity 0.9 or more."""
     return jaccard_join.near_duplicate_groups(Lake(spark, folder).documents, n=3, threshold_pct=90)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, access keys, hex keys or other random tokens."""
+    return secret_scan.secrets(Lake(spark, folder).documents).select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2(F.col("known").cast("binary"), 256).alias("base_sha256"), "spans"
+    )
