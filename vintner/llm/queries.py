@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.llm import bpe, host_repeats, jaccard_join, line_dedup, phrase_index, secret_scan, sharding, toxicity, warc
+from vintner.llm import bpe, host_repeats, jaccard_join, line_dedup, paragraph_sketch, phrase_index, secret_scan, sharding, toxicity, warc
 from vintner.sources.lake import Lake
 
 
@@ -37,6 +37,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it finds an edited version and the next document."""
+    return paragraph_sketch.compare_edits(Lake(spark, folder).documents)
+
+
 def token_round_trip(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
     """Every document's token ids and the text they decode to, as digests."""
     vocabulary = bpe.load_vocabulary(vocabulary_path or bpe.default_vocabulary_path())
