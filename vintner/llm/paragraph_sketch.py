@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from vintner.session import shared_dir
 
-#: Rounds of peeling in one try.
-ROUNDS = 7
+#: Rounds of peeling in one plan, and plans before a table counts as too full; what is left is stored in between.
+ROUNDS, PLANS = 2, 5
 #: Cells of the short table that is a text's printed fingerprint.
 PRINTED = 12
 #: Tries before a pair's digests are compared directly.
@@ -59,6 +59,12 @@ def _signed(n: int):
     return lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n"))
 
 
+def _summed(cells: DataFrame, table: list[str]) -> DataFrame:
+    """One row per cell that isn't empty."""
+    sums = [F.sum("n").cast("int").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("proof").alias("proof")]
+    return cells.groupBy(*table, "at").agg(*sums).where("n != 0 or digest != 0 or proof != 0")
+
+
 def differences(pairs: DataFrame) -> DataFrame:
     """How many paragraphs only one side of each pair has: ``pair``, ``only_mine``, ``only_theirs``.
 
@@ -80,16 +86,16 @@ def differences(pairs: DataFrame) -> DataFrame:
             .withColumn("at", F.explode(F.array(*[F.expr(f"{i} * width + pmod(hash(digest, seed + {i}), width)") for i in range(3)])))
         )
         table = ["pair", "width", "seed"]
-        for turn in range(ROUNDS + 1):
-            cells = (
-                cells.groupBy(*table, "at")
-                .agg(F.sum("n").cast("int").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("proof").alias("proof"))
-                .where("n != 0 or digest != 0 or proof != 0")
-            )
-            if turn < ROUNDS:
-                # A digest alone in two cells is still taken out once.
+        cells = _summed(cells, table)
+        for _ in range(PLANS):
+            for _ in range(ROUNDS):
                 taken = cells.select(*table, F.explode(F.expr(TAKEN)).alias("c")).select(*table, "c.*")
-                cells = taken.groupBy(*table, "at", "source").agg(*[F.max(c).alias(c) for c in ("n", "digest", "proof")])
+                # A digest alone in two cells is still taken out once.
+                cells = _summed(taken.groupBy(*table, "at", "source").agg(*[F.max(c).alias(c) for c in ("n", "digest", "proof")]), table)
+            cells = cells.checkpoint()
+            if cells.where(PURE).isEmpty():
+                break
+            cells = cells.repartition(parts, "pair")
         peeled = (
             cells.groupBy("pair")
             .agg(
