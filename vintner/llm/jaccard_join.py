@@ -165,8 +165,12 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
 def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: int) -> DataFrame:
     """``set_id`` and ``root`` (an id shared by all sets reachable through links) of every linked set."""
     spark = docs.sparkSession
-    sets = profiles.where("set_id is not null").groupBy("set_id").agg(F.min_by(F.struct("doc_id", "n_shingles", "prefix", "histogram"), F.coalesce("doc_id", F.lit(2**63 - 1))).alias("s"))
-    sets = sets.select("set_id", "s.*").withColumnRenamed("n_shingles", "n").checkpoint()
+    filled = profiles.where("set_id is not null")
+    # Copies of a set are left out by their ids alone, so the wide rows need no shuffle of their own.
+    copied = filled.groupBy("set_id").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    copied = copied.select(F.col("set_id").alias("_copied"), "_first").checkpoint()
+    sets = filled.join(bounded_broadcast(copied), F.col("set_id") == F.col("_copied"), "left").where("_first is null or doc_id = _first")
+    sets = sets.select("set_id", "doc_id", F.col("n_shingles").alias("n"), "prefix", "histogram")
     postings = sets.select("set_id", F.posexplode("prefix").alias("place", "gram"))
     repeated = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets")).where("n_sets > 1")
     blocks = F.ceil(F.col("n_sets") / BLOCK).cast("int")
