@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from vintner.operators import registry
 
@@ -175,3 +176,14 @@ def test_release_parsing_agrees_with_strict_json(spark):
         assert g[2] == want[2], body
         if want[2] is None:
             assert g[:2] == want[:2], body
+
+
+@pytest.mark.parametrize("tail", [" junk", '{"model_name": "m"}', "}", ', "x"', '], "end-of-body"'])
+def test_a_body_with_more_than_one_object_is_unparsable(spark, tail):
+    # Bodies damaged on purpose for this test.
+    body = '{"model_name": "m", "model_version": 3}'
+    files = spark.createDataFrame([("a", body + tail), ("b", body + "\n")], "path string, body string").withColumn(
+        "committed_at", F.current_timestamp()
+    )
+    reasons = {r.path: r.reason for r in registry.parse_release_requests(files).collect()}
+    assert reasons == {"a": "unparsable", "b": None}

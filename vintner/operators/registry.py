@@ -31,7 +31,11 @@ def parse_release_requests(release_files: DataFrame) -> DataFrame:
     model_name must be a JSON string; model_version a JSON integer or a
     string of digits.  reason: 'unparsable', 'no_name', 'no_version' or null.
     """
-    body = F.try_parse_json("body")
+    # The parser ignores what follows the first value, so the body is read as the first of
+    # two list items: anything after its object then breaks the list or shifts the end mark.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end-of-body"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == "end-of-body") & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    body = F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
     name_v = F.try_variant_get(body, "$.model_name", "variant")
     version_v = F.try_variant_get(body, "$.model_version", "variant")
@@ -41,7 +45,7 @@ def parse_release_requests(release_files: DataFrame) -> DataFrame:
     version_text = F.try_variant_get(version_v, "$", "string")
     version = (
         F.when(version_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), version_text.try_cast("int"))
-        .when((version_type == "STRING") & version_text.rlike(r"^[0-9]+$"), version_text.try_cast("int"))
+        .when((version_type == "STRING") & version_text.rlike(r"^[0-9]+\z"), version_text.try_cast("int"))
     )
     parsed = release_files.select(
         "path",
@@ -366,6 +370,10 @@ class NoMatchingRun(LookupError):
     """Raised when no parent or child run matches a registration request."""
 
 
+class AmbiguousExperiment(ValueError):
+    """Raised when an experiment name stands for more than one active experiment."""
+
+
 def register_best_model(
     experiments: DataFrame, runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame,
     model_versions: DataFrame, experiment_name: str, search_name: str, model_name: str,
@@ -375,13 +383,16 @@ def register_best_model(
 
     Among parents named ``search_name`` in the experiment, the first by
     ``loss`` ascending; among its children, the first by ``metric``.
-    Raises ``NoMatchingRun`` when there is no such parent or child.
+    Raises ``NoMatchingRun`` when there is no such parent or child, and
+    ``AmbiguousExperiment`` when several active experiments share the name.
     """
     exp_ids = [
         r[0] for r in experiments.where(
             (F.col("name") == experiment_name) & (F.col("lifecycle_stage") == "active")
-        ).select("experiment_id").limit(2).collect()
+        ).select("experiment_id").distinct().collect()
     ]
+    if len(exp_ids) > 1:
+        raise AmbiguousExperiment(f"{len(exp_ids)} active experiments are named {experiment_name!r}")
     if not exp_ids:
         raise NoMatchingRun(f"no active experiment named {experiment_name!r} (search {search_name!r})")
     # Look the search up by its name and parent link: the tag scans filter on the
