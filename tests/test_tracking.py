@@ -57,3 +57,19 @@ def test_search_progress_never_rises(spark):
     runs, tags, metrics = _store(spark, list("abcd"), rows)
     out = tracking.search_progress(runs, tags, metrics).orderBy("trial_order").collect()
     assert [r.best_so_far for r in out] == [0.9, 0.7, 0.7, 0.6]
+
+
+def test_only_existing_parents_report_a_loss(spark):
+    runs = spark.createDataFrame(
+        [(r, 1, "active" if r != "gone" else "deleted") for r in ("p", "gone", "c1", "c2", "c3")],
+        "run_uuid string, experiment_id long, lifecycle_stage string",
+    ).selectExpr("*", "'FINISHED' as status", "timestamp'2026-01-01' as start_time", "timestamp'2026-01-01' as end_time")
+    tags = spark.createDataFrame(
+        [("c1", "mlflow.parentRunId", "p"), ("c2", "mlflow.parentRunId", "gone"), ("c3", "mlflow.parentRunId", "never")],
+        "run_uuid string, key string, value string",
+    )
+    metrics = spark.createDataFrame([("c1", "mse", 0.5), ("c2", "mse", 0.1)], "run_uuid string, key string, value double").selectExpr(
+        "*", "timestamp'2026-01-01' as logged_at", "0L as step"
+    )
+    found = tracking.parent_loss_from_children(runs, tags, metrics).collect()
+    assert [(r.parent_run_id, r.n_children, r.loss) for r in found] == [("p", 1, 0.5)]

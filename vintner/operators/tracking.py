@@ -295,8 +295,13 @@ def top_trials_per_experiment(
 
 
 def parent_loss_from_children(runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame) -> DataFrame:
-    """Per parent with children: the least numeric child mse beside the parent's own logged loss."""
-    children = children_with_metric(runs, run_tags, run_metrics, ["mse"]).where(F.col("parent_run_id").isNotNull())
+    """Per active parent with children: the least numeric child mse beside the parent's own logged loss.
+
+    Children that name a missing or deleted run, or another child, have no such parent.
+    """
+    nested = run_tags.where(F.col("key") == TAG_PARENT_RUN).select("run_uuid")
+    parents = active_runs(runs).select("run_uuid").join(nested, "run_uuid", "left_anti").withColumnRenamed("run_uuid", "parent_run_id")
+    children = children_with_metric(runs, run_tags, run_metrics, ["mse"]).join(parents, "parent_run_id", "left_semi")
     good = F.col("mse").isNotNull() & ~F.isnan("mse")
     per_parent = children.groupBy("parent_run_id").agg(
         F.count(F.lit(1)).alias("n_children"),

@@ -3,4 +3,4 @@
 SELECT c.parent_run_id, count(*) AS n_children, count(*) FILTER (WHERE c.mse IS NOT NULL AND NOT (CAST(c.mse AS VARCHAR) ILIKE '%nan%')) AS n_with_mse,
        min(c.mse) FILTER (WHERE c.mse IS NOT NULL AND NOT (CAST(c.mse AS VARCHAR) ILIKE '%nan%')) AS loss,
        (SELECT l.value FROM latest l WHERE l.run_uuid = c.parent_run_id AND l.key = 'loss') AS logged_loss
-FROM c GROUP BY c.parent_run_id
+FROM c WHERE c.parent_run_id IN (SELECT run_uuid FROM r WHERE NOT r.is_child) GROUP BY c.parent_run_id
