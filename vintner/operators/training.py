@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from vintner.functions import metrics as M
 from vintner.functions.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, is_test_side, unit_draw
 from vintner.operators.features import sample_numbers
-from vintner.plans.layout import spread
 from vintner.schema import FEATURES, SAMPLE_KEY
 
 # Model inputs are held in columns named with this prefix, so a scored table
@@ -47,6 +46,8 @@ SEARCH_SPACE = [
 ]
 DEFAULT_TRIALS = 10
 DEFAULT_PARALLELISM = 4
+#: Partitions of the training rows. Part of what a fitted forest depends on, so it never follows the machine.
+TRAINING_PARTITIONS = 8
 
 
 def input_name(feature: str) -> str:
@@ -125,18 +126,17 @@ def training_split(
     seed: int = DEFAULT_SEED,
     fraction: float = DEFAULT_TEST_FRACTION,
     persist: bool = True,
-    partitions: int | None = None,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> Split:
     """Usable samples with model inputs, split by the seeded key hash.
 
     The parsed rows are persisted once (memory, spilling to disk) because
     every trial reads them; the train and test sides are filters over that
-    copy.  When the input arrives in fewer than ``partitions`` scan
-    partitions (a small table can come as one), the raw rows are spread over
-    ``partitions`` before parsing; a large input keeps its scan partitions
-    and is not shuffled.
+    copy.  The bootstrap draws rows by partition and position, so rows are laid
+    out by their key in ``partitions`` sorted partitions: the same rows, seed and
+    number give the same forest on any machine.
     """
-    raw = spread(samples, partitions) if partitions else samples
+    raw = samples.repartition(partitions, SAMPLE_KEY).sortWithinPartitions(SAMPLE_KEY, *[c for c in samples.columns if c != SAMPLE_KEY])
     cols = [SAMPLE_KEY, "label", *[input_name(f) for f in FEATURES]]
     # Parse every cell once: the usable flag is kept as a column of the
     # persisted copy and filtered there, rather than re-parsed in a filter.
@@ -153,11 +153,6 @@ def training_split(
     return Split(train=train, test=test, cached=rows if persist else None)
 
 
-def search_partitions(spark: SparkSession, parallelism: int = DEFAULT_PARALLELISM) -> int:
-    """Partitions for a split shared by ``parallelism`` concurrent fits: each gets its share of the cores."""
-    return max(1, spark.sparkContext.defaultParallelism // max(1, parallelism))
-
-
 def fit_random_forest(
     train: DataFrame, num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED,
     bootstrap: bool = True,

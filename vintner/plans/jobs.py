@@ -137,7 +137,7 @@ def training_job(
     search_id = uuid.uuid4().hex
     settings = [r.asDict() for r in training.draw_settings(spark, n_trials, seed).collect()]
     split = training.training_split(
-        samples, seed=seed, partitions=partitions or training.search_partitions(spark, parallelism)
+        samples, seed=seed, partitions=partitions or training.TRAINING_PARTITIONS
     )
     try:
         result = training.hyperparameter_search(

@@ -54,7 +54,7 @@ def feature_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, folder: str) -> training.Split:
-    return training.training_split(Lake(spark, folder).lab_samples, partitions=spark.sparkContext.defaultParallelism)
+    return training.training_split(Lake(spark, folder).lab_samples)
 
 
 def fit_random_forest(
@@ -98,7 +98,7 @@ def evaluate_trial(
 
 def _search(spark: SparkSession, folder: str, workspace: jobs.Workspace) -> training.SearchResult:
     settings = [r.asDict() for r in training.draw_settings(spark).collect()]
-    split = training.training_split(Lake(spark, folder).lab_samples, partitions=training.search_partitions(spark))
+    split = training.training_split(Lake(spark, folder).lab_samples)
     try:
         return training.hyperparameter_search(
             split, settings, search_id=jobs.uuid.uuid4().hex, artifact_root=workspace.artifacts
