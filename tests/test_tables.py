@@ -1,17 +1,51 @@
 import pytest
+from pyspark.sql import functions as F
 
 from vintner.sources.tables import OverwriteOfSourceError, overwrite_table
 
 
-def test_overwrite_replaces_and_refuses_self_overwrite(spark, tmp_dir):
+def _ids(spark, path):
+    return sorted(r.id for r in spark.read.parquet(path).collect())
+
+
+def test_overwrite_replaces_and_keeps_the_replaced_rows(spark, tmp_dir):
     path = f"{tmp_dir}/t"
-    overwrite_table(spark.range(10), path)
-    overwrite_table(spark.range(3), path)
+    assert overwrite_table(spark.range(10), path) is None
+    replaced = overwrite_table(spark.range(3), path)
+    assert _ids(spark, replaced) == list(range(10))
     overwrite_table(spark.range(3), path)
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
-    with pytest.raises(OverwriteOfSourceError):
-        overwrite_table(spark.read.parquet(path).where("id > 0"), path)
-    assert spark.read.parquet(path).count() == 3
+    assert _ids(spark, path) == [0, 1, 2]
+
+
+def test_overwrite_refuses_rows_read_from_the_table(spark, tmp_dir):
+    path = f"{tmp_dir}/t"
+    overwrite_table(spark.range(10), path)
+    stored = spark.read.parquet(path)
+    persisted = stored.where("id > 0").persist()
+    persisted.count()
+    stored.createOrReplaceTempView("stored_ids")
+    reads = [
+        stored.where("id > 0"),
+        persisted,
+        persisted.where("id > 5"),
+        spark.range(4).join(stored, "id"),
+        spark.sql("SELECT * FROM range(20) WHERE id IN (SELECT id FROM stored_ids)"),
+    ]
+    for df in reads:
+        with pytest.raises(OverwriteOfSourceError):
+            overwrite_table(df, path)
+        assert _ids(spark, path) == list(range(10))
+    persisted.unpersist()
+
+
+def test_failed_overwrite_leaves_the_table(spark, tmp_dir):
+    path = f"{tmp_dir}/t"
+    overwrite_table(spark.range(10), path)
+    # Made up to fail while some rows have already been written.
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") == 99, F.raise_error(F.lit("broken row")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="broken row"):
+        overwrite_table(broken, path)
+    assert _ids(spark, path) == list(range(10))
 
 
 def test_csv_feature_job_reads_text_and_derives(spark, tmp_dir):

@@ -37,7 +37,7 @@ from vintner.session import new_work_dir, shared_dir
 
 CELLS = 64
 BLOCK = 512
-PAIRS_AT_ONCE = 200_000
+PAIRS_AT_ONCE = 50_000
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -109,7 +109,7 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
         def bounded(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             """All pairs of whole units, a bounded number at a time."""
             unit, side, place, size, ids, root = (rows.column(k).to_numpy() for k in ("unit", "side", "place", "n", "set_id", "root"))
-            cells = np.frombuffer(b"".join(rows.column("histogram").to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int32)
+            cells = np.frombuffer(b"".join(rows.column("histogram").to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
             edges = np.flatnonzero(np.concatenate(([True], unit[1:] != unit[:-1], [True])))
             ends = np.repeat(edges[1:], np.diff(edges))
             partners = ends - np.arange(len(unit)) - 1
@@ -140,7 +140,7 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
                     x, y = x[best], y[best]
                 a, b = np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])
                 new = [p for p in zip(a.tolist(), b.tolist(), strict=True) if p not in seen]
-                if len(seen) > 500_000:  # only spares repeats within a task; a distinct follows
+                if len(seen) > 100_000:  # only spares repeats within a task; a distinct follows
                     seen.clear()
                 seen.update(new)
                 if new:
@@ -188,7 +188,11 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
             F.col("place").cast("long").alias("place"),
         )
     )
-    units = members.join(sets.select("set_id", "n", "histogram"), "set_id").checkpoint()
+    # As a table: its columns pack a set's repeated values, which a checkpoint would write out each time.
+    units_dir = new_work_dir(spark, "gram-units")
+    found = members.join(sets.select("set_id", "n", "histogram"), "set_id")
+    found.write.parquet(units_dir)
+    units = spark.read.schema(found.schema).parquet(units_dir)
 
     tried = _likely_pairs(units.withColumn("root", F.col("set_id")), threshold_pct, nearest=True).checkpoint()
     # Every set with a likely partner is in some nearest pair, so these are all the sets to compare.
@@ -227,7 +231,10 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
 
     links = verified(tried).checkpoint()
     roots = connected_components(links)
-    placed = units.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = units.join(
+        named.select("set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root")),
+        "set_id",
+    )
     more = _likely_pairs(placed, threshold_pct, nearest=False).join(tried, ["a", "b"], "left_anti")
     return connected_components(links.union(verified(more))).withColumnRenamed("node", "set_id")
 
