@@ -9,15 +9,19 @@ of the first few grams of each, whatever total order the grams stand in.
    documents share last, so prefixes hold rare grams.
 2. One pass turns each text into its set's id, its size, its prefix and a
    small histogram of the set.  Equal sets share an id, so copies cost one row.
-3. Sets that share a prefix gram are candidates.  A gram's sets are cut into
-   blocks of bounded size and every pair of blocks is one unit of work, so no
-   task gathers a whole group.  Length, position and histogram bounds (each
-   never rejects a true match) thin the pairs out inside numpy.
-4. First every set meets only its likeliest partner in each unit; the verified
-   links are merged into components.  Then the pairs that still lie in different
-   components are verified, each once.  Groups of thousands of near copies thus
-   collapse without writing out all their pairs, and no link between
-   different components is lost.
+3. Of all sets that share a prefix gram, the one with the fewest rarer grams
+   is the hub: the version nearest to what they have in common.  Every set is
+   compared with its likeliest hub, and the links found are merged into
+   components.  Groups of thousands of near copies collapse here, at a cost that
+   grows with their sets and not with their pairs.
+4. A gram whose sets lie in one component has nothing more to tell.  The sets of
+   the others are cut into blocks of bounded size and every pair of blocks is one
+   unit of work, so no task gathers a whole group.  Only pairs across components
+   are looked at; length, position and histogram bounds (each never rejects a
+   true match) thin them out inside numpy.
+5. First every set meets only its likeliest partner in each unit, and components
+   are merged again.  Then the pairs that still lie in different components are
+   verified, each once, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -98,8 +102,8 @@ def _nearest(sets: np.ndarray, apart: np.ndarray) -> np.ndarray:
 def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFrame:
     """Pairs of sets (``a``, ``b``) within each unit that pass the length, position and histogram bounds.
 
-    ``nearest`` keeps each set's likeliest partner only; otherwise pairs whose
-    components (``root``) already agree are left out.
+    Pairs whose components (``root``) already agree are left out; ``nearest``
+    keeps each set's likeliest partner only.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +111,14 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
         seen: set[tuple[int, int]] = set()
 
         def bounded(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            """All pairs of whole units, a bounded number at a time."""
+            """All pairs of whole units across components, a bounded number at a time; rows come ordered by unit and root."""
             unit, side, place, size, ids, root = (rows.column(k).to_numpy() for k in ("unit", "side", "place", "n", "set_id", "root"))
             cells = np.frombuffer(b"".join(rows.column("histogram").to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
             edges = np.flatnonzero(np.concatenate(([True], unit[1:] != unit[:-1], [True])))
             ends = np.repeat(edges[1:], np.diff(edges))
-            partners = ends - np.arange(len(unit)) - 1
+            kin = np.flatnonzero(np.concatenate(([True], (unit[1:] != unit[:-1]) | (root[1:] != root[:-1]), [True])))
+            others = np.repeat(kin[1:], np.diff(kin))  # where the next component of the unit begins
+            partners = ends - others
             upto = np.cumsum(partners)
             begin = 0
             while begin < len(unit):
@@ -120,7 +126,7 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
                 end = max(begin + 1, int(np.searchsorted(upto, done + PAIRS_AT_ONCE, "right")))
                 counts = partners[begin:end]
                 x = np.repeat(np.arange(begin, end), counts)
-                y = x + 1 + np.arange(len(x)) - np.repeat(np.cumsum(counts) - counts, counts)
+                y = others[x] + np.arange(len(x)) - np.repeat(np.cumsum(counts) - counts, counts)
                 begin = end
                 smaller, larger = np.minimum(size[x], size[y]), np.maximum(size[x], size[y])
                 # Sets this similar share at least t / (1 + t) of their joint size.
@@ -128,9 +134,6 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
                 keep = (100 * smaller >= threshold_pct * larger) & ((side[x] != side[y]) | (side[x] == 0))
                 # With one shared gram, at most all before it in one set and all after it in one set is shared too.
                 keep &= np.minimum(place[x], place[y]) + np.minimum(size[x] - place[x], size[y] - place[y]) >= least
-                keep &= ids[x] != ids[y]
-                if not nearest:
-                    keep &= root[x] != root[y]
                 x, y, least = x[keep], y[keep], least[keep]
                 apart = np.abs(cells[x] - cells[y]).sum(axis=1)
                 keep = apart <= size[x] + size[y] - 2 * least
@@ -158,47 +161,64 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
             yield from bounded(rest)
 
     return (
-        units.repartition("unit").sortWithinPartitions("unit", "set_id").mapInArrow(pairs, "a long, b long").distinct()
+        units.repartition("unit").sortWithinPartitions("unit", "root", "set_id").mapInArrow(pairs, "a long, b long").distinct()
     )
 
 
-def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: int) -> DataFrame:
-    """``set_id`` and ``root`` (an id shared by all sets reachable through links) of every linked set."""
-    spark = docs.sparkSession
-    filled = profiles.where("set_id is not null")
-    # Copies of a set are left out by their ids alone, so the wide rows need no shuffle of their own.
-    copied = filled.groupBy("set_id").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    copied = copied.select(F.col("set_id").alias("_copied"), "_first").checkpoint()
-    sets = filled.join(bounded_broadcast(copied), F.col("set_id") == F.col("_copied"), "left").where("_first is null or doc_id = _first")
-    sets = sets.select("set_id", "doc_id", F.col("n_shingles").alias("n"), "prefix", "histogram")
-    postings = sets.select("set_id", F.posexplode("prefix").alias("place", "gram"))
-    repeated = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets")).where("n_sets > 1")
-    blocks = F.ceil(F.col("n_sets") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+def _nearest_hubs(postings: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
+    """One pair (``a``, ``b``) per set: itself and the likeliest of its grams' hubs, if any passes the length and histogram bounds."""
+    # Fewest rarer grams first; the id settles ties alike for all grams.
+    rank = F.col("place").cast("long") * (1 << 31) + F.col("set_id").bitwiseAND((1 << 31) - 1)
+    hubs = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets"), F.min_by("set_id", rank).alias("hub")).where("n_sets > 1")
+    met = postings.join(hubs, "gram").where("set_id != hub").select("set_id", "hub").distinct()
+    both = met.join(sets.select("set_id", "n", "histogram"), "set_id").join(
+        sets.select(F.col("set_id").alias("hub"), F.col("n").alias("hub_n"), F.col("histogram").alias("hub_histogram")), "hub"
+    )
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, hub_n = (batch.column(k).to_numpy() for k in ("n", "hub_n"))
+            mine, theirs = (
+                np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16) for k in ("histogram", "hub_histogram")
+            )
+            apart = np.abs(mine - theirs).sum(axis=1)
+            least = -(-threshold_pct * (n + hub_n) // (100 + threshold_pct))
+            keep = (100 * np.minimum(n, hub_n) >= threshold_pct * np.maximum(n, hub_n)) & (apart <= n + hub_n - 2 * least)
+            columns = [batch.column("set_id"), batch.column("hub"), pa.array(apart, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "hub", "apart"]).filter(pa.array(keep))
+
+    likely = both.select("set_id", "hub", "n", "hub_n", "histogram", "hub_histogram").mapInArrow(bounded, "set_id long, hub long, apart long")
+    chosen = likely.groupBy("set_id").agg(F.min_by("hub", "apart").alias("hub"))
+    return chosen.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
+
+
+def _block_units(postings: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The sets of every gram that several components share, in pairs of blocks (``unit``), with all that the bounds need."""
+    placed = postings.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    shared = placed.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets"), F.min("root").alias("_low"), F.max("root").alias("_high"))
+    shared = shared.where("_low != _high").select("gram", F.ceil(F.col("n_sets") / BLOCK).cast("int").alias("blocks"))
     members = (
-        postings.join(repeated, "gram")
-        .withColumn("blocks", blocks)
-        .withColumn("mine", mine)
+        placed.join(shared, "gram")
+        .withColumn("mine", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "set_id",
+            "root",
             F.xxhash64("gram", F.least("mine", "other"), F.greatest("mine", "other")).alias("unit"),
             # 0: a block against itself; 1 and 2: the sides of a pair of blocks.
             F.when(F.col("mine") == F.col("other"), 0).when(F.col("mine") < F.col("other"), 1).otherwise(2).alias("side"),
             F.col("place").cast("long").alias("place"),
         )
     )
-    # As a table: its columns pack a set's repeated values, which a checkpoint would write out each time.
-    units_dir = new_work_dir(spark, "gram-units")
-    found = members.join(sets.select("set_id", "n", "histogram"), "set_id")
-    found.write.parquet(units_dir)
-    units = spark.read.schema(found.schema).parquet(units_dir)
+    return members.join(sets.select("set_id", "n", "histogram"), "set_id")
 
-    tried = _likely_pairs(units.withColumn("root", F.col("set_id")), threshold_pct, nearest=True).checkpoint()
-    # Every set with a likely partner is in some nearest pair, so these are all the sets to compare.
-    paired = tried.select(F.col("a").alias("set_id")).union(tried.select("b")).distinct()
-    named = paired.join(sets.select("set_id", F.col("doc_id").alias("holder")), "set_id").checkpoint()
-    grams_dir = new_work_dir(spark, "gram-sets")
+
+def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, threshold_pct: int) -> DataFrame:
+    """Those of ``pairs`` whose whole gram sets are similar."""
+    spark = docs.sparkSession
+    asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    named = asked.join(sets.select("set_id", F.col("doc_id").alias("holder")), "set_id").checkpoint()
+    folder = new_work_dir(spark, "gram-sets")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,28 +235,47 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
         docs.join(bounded_broadcast(named), F.col("doc_id").eqNullSafe(F.col("holder")))
         .select("set_id", "text")
         .mapInArrow(grams, "set_id long, grams array<long>")
-        .write.parquet(grams_dir)
+        .write.parquet(folder)
     )
-    stored = spark.read.schema("set_id long, grams array<long>").parquet(grams_dir)
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        left = stored.select(F.col("set_id").alias("a"), F.col("grams").alias("ga"))
-        right = stored.select(F.col("set_id").alias("b"), F.col("grams").alias("gb"))
-        shared = F.size(F.array_intersect("ga", "gb"))
-        return (
-            pairs.join(left, "a").join(right, "b")
-            .where(100 * shared >= threshold_pct * (F.size("ga") + F.size("gb") - shared))
-            .select("a", "b")
-        )
+    stored = spark.read.schema("set_id long, grams array<long>").parquet(folder)
+    left = stored.select(F.col("set_id").alias("a"), F.col("grams").alias("ga"))
+    right = stored.select(F.col("set_id").alias("b"), F.col("grams").alias("gb"))
+    shared = F.size(F.array_intersect("ga", "gb"))
+    return (
+        pairs.join(left, "a").join(right, "b")
+        .where(100 * shared >= threshold_pct * (F.size("ga") + F.size("gb") - shared))
+        .select("a", "b")
+        .checkpoint()
+    )
+
+
+def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: int) -> DataFrame:
+    """``set_id`` and ``root`` (an id shared by all sets reachable through links) of every linked set."""
+    spark = docs.sparkSession
+    filled = profiles.where("set_id is not null")
+    # Copies of a set are left out by their ids alone, so the wide rows need no shuffle of their own.
+    copied = filled.groupBy("set_id").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    copied = copied.select(F.col("set_id").alias("_copied"), "_first").checkpoint()
+    sets = filled.join(bounded_broadcast(copied), F.col("set_id") == F.col("_copied"), "left").where("_first is null or doc_id = _first")
+    sets = sets.select("set_id", "doc_id", F.col("n_shingles").alias("n"), "prefix", "histogram")
+    postings = sets.select("set_id", F.posexplode("prefix").alias("place", "gram"))
 
-    links = verified(tried).checkpoint()
+    links = _verified(_nearest_hubs(postings, sets, threshold_pct).checkpoint(), docs, sets, n, threshold_pct)
     roots = connected_components(links)
-    placed = units.join(
-        named.select("set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root")),
-        "set_id",
-    )
-    more = _likely_pairs(placed, threshold_pct, nearest=False).join(tried, ["a", "b"], "left_anti")
-    return connected_components(links.union(verified(more))).withColumnRenamed("node", "set_id")
+    # As a table: its columns pack a set's repeated values, which a checkpoint would write out each time.
+    units_dir = new_work_dir(spark, "gram-units")
+    found = _block_units(postings, sets, roots)
+    found.write.parquet(units_dir)
+    units = spark.read.schema(found.schema).parquet(units_dir)
+    for nearest in (True, False):
+        pairs = _likely_pairs(units, threshold_pct, nearest).checkpoint()
+        if pairs.isEmpty():
+            break
+        links = links.union(_verified(pairs, docs, sets, n, threshold_pct))
+        roots = connected_components(links)
+        merged = roots.withColumnRenamed("node", "set_id").withColumnRenamed("root", "_root")
+        units = units.join(merged, "set_id", "left").withColumn("root", F.coalesce("_root", "root")).drop("_root")
+    return roots.withColumnRenamed("node", "set_id")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold_pct: int = 80) -> DataFrame:
