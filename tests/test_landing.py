@@ -83,3 +83,12 @@ def test_feature_rows_match_a_plain_python_parse(spark, data_root):
         assert (got[k][1] is None) == (total is None), k
         if total is not None:
             assert abs(got[k][1] - total) < 1e-12, k
+
+
+def test_feature_job_reruns_leave_the_same_table(spark, tmp_dir):
+    from vintner.plans.jobs import feature_job
+
+    places = (f"{tmp_dir}/features", f"{tmp_dir}/quarantine")
+    first = sorted(map(repr, feature_job(_lines(spark), *places).collect()))
+    assert len(first) == 3 and sorted(map(repr, feature_job(_lines(spark), *places).collect())) == first
+    assert spark.read.parquet(places[1]).count() == 2

@@ -76,3 +76,15 @@ def test_ingest_waits_for_a_header_that_lands_later(spark, tmp_dir):
     got = streams.read_batches(spark, table).select(*want.columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert [(r.file_name, r.line_no) for r in streams.read_batches(spark, quarantine).collect()] == [("f1", 3)]
+
+
+def test_unreadable_log_is_not_taken_for_an_empty_one(spark, tmp_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    schema = spark.range(0).schema
+    assert streams._read_or_empty(spark, f"{tmp_dir}/none", schema).count() == 0
+    spark.range(3).write.parquet(f"{tmp_dir}/log")
+    twice = type(schema)([*schema.fields, *schema.fields])  # a schema that no table can be read with
+    with pytest.raises(AnalysisException):
+        streams._read_or_empty(spark, f"{tmp_dir}/log", twice)

@@ -344,13 +344,16 @@ def register_best_model(
     experiments: DataFrame, runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame,
     model_versions: DataFrame, experiment_name: str, search_name: str, model_name: str,
     workspace: Workspace, now: dt.datetime | None = None,
+    metric: str = "mse", direction: str = "ASC", artifact_name: str = "model",
 ) -> tuple[DataFrame, str]:
     """Registers the named search's best child as the model's next version and writes the new registry.
 
+    The best child is the first by ``metric`` in ``direction``; its artifact ``artifact_name`` becomes the version's source.
     Returns the new version's row and the new registry state's location.
     """
     row = registry.register_best_model(
-        experiments, runs, run_tags, run_metrics, model_versions, experiment_name, search_name, model_name
+        experiments, runs, run_tags, run_metrics, model_versions, experiment_name, search_name, model_name,
+        metric, direction, artifact_name,
     )
     state = registry_with_new_version(model_versions, row, now or dt.datetime.now(dt.timezone.utc))
     return row, write_registry_state(state, workspace)

@@ -46,10 +46,9 @@ def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table built from the landed lab exports, written twice to show reruns are stable."""
+    """The feature table built from the landed lab exports."""
     lines = Lake(spark, folder).lab_csv_lines
     work = new_work_dir(spark, "features")
-    jobs.feature_job(lines, f"{work}/features", f"{work}/quarantine")
     return jobs.feature_job(lines, f"{work}/features", f"{work}/quarantine")
 
 

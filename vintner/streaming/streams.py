@@ -6,7 +6,8 @@ progress in a checkpoint location, and writes each micro-batch through
 partition overwrite.  A batch that is replayed after a failure (written
 but not yet committed to the checkpoint) rewrites its own partition, so
 restarts neither lose nor repeat rows.  Files already processed are
-recorded in the checkpoint and never read again.
+recorded in the checkpoint and never read again.  A batch takes all files
+that have landed; ``max_files`` sets a limit where batches must stay small.
 
 * ``start_feature_ingest``: landed lab-export lines to the feature table;
   lines that arrive before their file's header wait in a per-batch
@@ -66,13 +67,15 @@ def _start(stream: DataFrame, fn: Callable, checkpoint: str, available_now: bool
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise  # rows that are there but can't be read must not pass for none
         return spark.createDataFrame([], schema)
 
 
 def start_feature_ingest(
     spark: SparkSession, source: str, schema: StructType, table_path: str,
-    quarantine_path: str, checkpoint: str, max_files: int | None = 1, available_now: bool = True,
+    quarantine_path: str, checkpoint: str, max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Streams landed lines into the feature table and wrong-width lines into the quarantine.
 
@@ -114,7 +117,7 @@ def start_feature_ingest(
 def start_scoring(
     spark: SparkSession, source: str, schema: StructType, registry: Callable[[], DataFrame],
     model_name: str, artifact_root: str | None, output_path: str, checkpoint: str,
-    max_files: int | None = 1, available_now: bool = True,
+    max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Streams scoring rows to predictions stamped with the version that scored them.
 
@@ -145,7 +148,7 @@ def latest_metric_updates(metrics: DataFrame) -> DataFrame:
 
 def start_latest_metrics(
     spark: SparkSession, source: str, schema: StructType, table_path: str, checkpoint: str,
-    max_files: int | None = 1, available_now: bool = True,
+    max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Keeps each run's latest metric values while the metric log streams in.
 
