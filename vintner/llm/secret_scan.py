@@ -22,11 +22,17 @@ KNOWN_FORMS = [
     ("hex", r"[0-9a-f]{24,}", 24),
 ]
 TOKEN = r"(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
-DIGITS = "0123456789"
+DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LOWER = UPPER.lower()
+#: Symbols of each encoding in their order. A token belongs to the first one that has all its symbols, so smaller ones come first.
 ALPHABETS = {
     "hex": DIGITS + "abcdef",
-    "upper": DIGITS + "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-    "mixed": DIGITS + "ABCDEFGHIJKLMNOPQRSTUVWXYZ" + "abcdefghijklmnopqrstuvwxyz" + "+/",
+    "upper hex": DIGITS + "ABCDEF",
+    "base32": UPPER + "234567",
+    "lower base32": LOWER + "234567",
+    "upper": DIGITS + UPPER,
+    "lower": DIGITS + LOWER,
+    "mixed": DIGITS + UPPER + LOWER + "+/",
 }
 BINS = 8
 
@@ -68,13 +74,14 @@ def randomness(tokens: DataFrame) -> DataFrame:
     middle of the alphabet and lag-one serial correlation, joined by Fisher's method.
     """
     bare = F.regexp_replace(F.translate("token", "-_", "+/"), "=+$", "")
-    encoding = F.when(bare.rlike("^[0-9a-f]+$"), "hex").when(bare.rlike("^[0-9A-Z]+$"), "upper").otherwise("mixed")
+    encoding = F.coalesce(*[F.when(bare.rlike(f"^[{symbols}]+$"), name) for name, symbols in ALPHABETS.items()])
     alphabet = F.element_at(F.create_map(*[F.lit(x) for kv in ALPHABETS.items() for x in kv]), F.col("encoding"))
     coded = (
         tokens.withColumn("encoding", encoding)
         .withColumn("_k", F.length(alphabet).cast("double"))
         .withColumn("_a", alphabet)
-        .withColumn("_x", F.transform(F.split(bare, ""), lambda c: (F.instr(F.col("_a"), c) - 1).cast("double")))
+        # The alphabet passes through an array, so that it is looked up once per token and not once per character.
+        .withColumn("_x", F.element_at(F.transform(F.array("_a"), lambda a: F.transform(F.split(bare, ""), lambda c: (F.instr(a, c) - 1).cast("double"))), 1))
         .withColumn("length", F.size("_x"))
         .withColumn("_n", F.size("_x").cast("double"))
     )
@@ -87,13 +94,18 @@ def randomness(tokens: DataFrame) -> DataFrame:
         return F.zip_with(F.slice("_x", 1, F.size("_x") - 1), F.slice("_x", 2, F.size("_x") - 1), f)
 
     half, mean = F.col("_k") / 2, (F.col("_k") - 1) / 2
-    binned = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.size(F.filter("_x", lambda x: F.floor(x * BINS / F.col("_k")) == b)))
-    squares = total(F.transform(binned, lambda c: (c * c).cast("double")))
+
+    def square(b: Column) -> Column:
+        """The squared count of a bin's symbols over the bin's share of the alphabet, which 8 need not divide."""
+        held = F.size(F.filter("_x", lambda x: F.floor(x * BINS / F.col("_k")) == b)).cast("double")
+        return held * held * F.col("_k") / (F.ceil((b + 1) * F.col("_k") / BINS) - F.ceil(b * F.col("_k") / BINS))
+
+    squares = total(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), square))
     high = F.size(F.filter("_x", lambda x: x >= half)).cast("double")
     runs = 1 + total(next_to(lambda a, b: F.when((a >= half) != (b >= half), 1.0).otherwise(0.0)))
     together = total(next_to(lambda a, b: (a - mean) * (b - mean)))
     spread = total(F.transform("_x", lambda x: (x - mean) * (x - mean)))
-    coded = coded.withColumns({"_chi": squares * BINS / F.col("_n") - F.col("_n"), "_high": high, "_runs": runs, "_serial": together / F.greatest(spread, F.lit(1e-9))})
+    coded = coded.withColumns({"_chi": squares / F.col("_n") - F.col("_n"), "_high": high, "_runs": runs, "_serial": together / F.greatest(spread, F.lit(1e-9))})
     df = BINS - 1
     uneven = (F.cbrt(F.greatest("_chi", F.lit(0.0)) / df) - (1 - 2 / (9 * df))) / (2 / (9 * df)) ** 0.5
     pairs = 2 * F.col("_high") * (F.col("_n") - F.col("_high"))
