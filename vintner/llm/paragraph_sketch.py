@@ -1,6 +1,7 @@
 """Comparing versions of a text through invertible Bloom lookup tables of their paragraphs.
 
-A text's paragraphs (cut at line ends and sentence ends) are hashed into cells
+A text's paragraphs (cut at line ends and sentence ends, long ones also after
+words that their hash picks) are hashed into cells
 that hold a count, an xor of digests and an xor of check values.  Subtracting the
 tables of two versions cancels what they share; a cell with a single digest left
 gives it away, and taking it out of its other cells frees the next ones, until
@@ -24,6 +25,11 @@ TRIES = 6
 PARTITION_BYTES = 16 << 20
 DIGESTS_PER_TASK = 400_000
 
+#: Paragraphs of more characters are cut further.
+LONG = 100
+#: A word with the blanks after it; in longer runs, as in scripts without blanks, each character is one.
+WORD = r"\S{1,32}+(?:\s+|$)|\S|\s+"
+
 #: Rows with these numbers count recovered digests instead of holding a cell.
 MINE, THEIRS = -1, -2
 
@@ -40,9 +46,16 @@ if({PURE}, array(
 """
 
 
+def _pieces(paragraph: Column) -> Column:
+    """A paragraph without line feeds, cut after about every eighth word if it is long; an edit moves no cut elsewhere."""
+    cut = F.transform(F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0)), lambda w: F.when(F.pmod(F.hash(F.trim(w)), F.lit(8)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.when(F.length(paragraph) > LONG, F.split(F.array_join(cut, ""), "\n")).otherwise(F.array(paragraph))
+
+
 def paragraph_digests(text: Column) -> Column:
-    """The distinct 32-bit digests of a text's paragraphs; blank ones don't count."""
-    return F.array_distinct(F.transform(F.filter(F.split(text, r"\n|(?<=[.!?]) "), lambda p: F.trim(p) != ""), lambda p: F.hash(p)))
+    """The distinct 32-bit digests of a text's paragraphs and of the pieces of long ones; blank ones don't count."""
+    pieces = F.flatten(F.transform(F.split(text, r"\n|(?<=[.!?]) |(?<=[。！？])"), _pieces))
+    return F.array_distinct(F.transform(F.filter(pieces, lambda p: F.trim(p) != ""), lambda p: F.hash(p)))
 
 
 def printed(digests: Column) -> Column:
