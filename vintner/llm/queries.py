@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.llm import bpe, host_repeats, jaccard_join, line_dedup, paragraph_sketch, phrase_index, secret_scan, sharding, toxicity, warc
+from vintner.llm import (
+    bpe, collocations, host_repeats, jaccard_join, line_dedup, paragraph_sketch, phrase_index, secret_scan, sharding, toxicity, url_rules, warc,
+)
 from vintner.sources.lake import Lake
 
+#: Host, path and verdict of the rules that pages are judged by unless others are given.
+PAGE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
@@ -86,3 +97,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.secrets(Lake(spark, folder).documents).select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2(F.col("known").cast("binary"), 256).alias("base_sha256"), "spans"
     )
+
+
+def page_verdicts(spark: SparkSession, folder: str, rules: list[tuple[str, str, str]] = PAGE_RULES) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    listed = spark.createDataFrame(rules, "host string, path string, verdict string")
+    return url_rules.url_verdicts(Lake(spark, folder).pages.select("page_id", "url"), listed).drop("url")
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 word sequences of each language that most belong together."""
+    return collocations.collocations(Lake(spark, folder).documents)
