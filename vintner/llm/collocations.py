@@ -10,7 +10,7 @@ splits them word by word: the items equal to the pivot are the occurrences of on
 phrase, and parts smaller than the least count are given up at once.
 
 Suffixes travel as packed arrays with equal ones counted once; words stand in them as
-64-bit hashes.
+64-bit hashes, and a suffix ends before the first word too rare for any phrase.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from vintner.session import shared_dir
 DEPTH = 4
 BUCKETS = 1 << 12
 #: Suffixes that one task sorts at a time.
-TASK_SUFFIXES = 1 << 20
+TASK_SUFFIXES = 1 << 19
 #: Bytes that end a piece of text: . , ; : ! ? and line feed to carriage return.
 ENDS = np.zeros(256, dtype=bool)
 ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -47,16 +47,45 @@ class Suffixes:
         piece = np.cumsum(ENDS[self.data])[self.words.starts] if len(self.row) else self.row
         self.place = piece + self.row  # grows with every new piece and row
 
-    def table(self) -> np.ndarray:
-        """One row per position that has a next word: the hashes of up to four words, 0 past the end of the piece."""
+    def table(self, common: np.ndarray | None = None) -> np.ndarray:
+        """One row per position that has a next word: the hashes of up to four words, then 0.
+
+        A suffix ends with its piece of text and, given the bits of :func:`common_words`, before the first rare word.
+        """
         n = len(self.hashes)
+        hashes = self.hashes if common is None else np.where(in_bits(common, self.hashes), self.hashes, np.uint64(0))
         out = np.zeros((n, DEPTH), np.uint64)
-        for k in range(min(DEPTH, n)):
-            same = self.place[k:] == self.place[: n - k]
-            out[: n - k, k] = np.where(same, self.hashes[k:], np.uint64(0))
+        out[:, 0] = hashes
+        for k in range(1, min(DEPTH, n)):
+            same = (self.place[k:] == self.place[: n - k]) & (out[: n - k, k - 1] > 0)
+            out[: n - k, k] = np.where(same, hashes[k:], np.uint64(0))
         return out[out[:, 1] > 0]
 
 
+def in_bits(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set in a packed table whose size is a power of two."""
+    at = hashes & np.uint64(8 * len(bits) - 1)
+    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def common_words(words: DataFrame) -> np.ndarray:
+    """A packed bit table of the hashes in ``code``, two to four bytes per word.
+
+    From 32 million words on it stays at 64 MB; more rare words then pass for common ones, which costs time alone.
+    """
+    size = 1 << min(max((words.count() * 2 - 1).bit_length(), 10), 26)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(size, np.uint8)
+        for batch in batches:
+            at = batch.column(0).to_numpy().view(np.uint64) & np.uint64(8 * size - 1)
+            np.bitwise_or.at(bits, (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+        yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()], pa.binary())], ["bits"])
+
+    tables = words.select("code").mapInArrow(mark, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
+    return tables.treeAggregate(np.zeros(size, np.uint8), np.bitwise_or, np.bitwise_or, depth=3)
+
+
 def buckets(suffixes: np.ndarray) -> np.ndarray:
     return (mix(suffixes[:, 0] * np.uint64(3) + suffixes[:, 1]) % np.uint64(BUCKETS)).astype(np.int64)
 
@@ -176,9 +205,9 @@ def frequent_prefixes(codes: np.ndarray, counts: np.ndarray, least: int, all_pai
         depth = reached[on]
 
 
-def phrase_counts(docs: DataFrame, routes: Routes, least: int) -> DataFrame:
+def phrase_counts(docs: DataFrame, routes: Routes, least: int, common: np.ndarray | None = None) -> DataFrame:
     """Every phrase of two to four words found ``least`` times or more: ``words`` (their codes) and ``n``."""
-    plan = docs.sparkSession.sparkContext.broadcast(routes)
+    plan = docs.sparkSession.sparkContext.broadcast((routes, common))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -186,7 +215,7 @@ def phrase_counts(docs: DataFrame, routes: Routes, least: int) -> DataFrame:
         def flush() -> pa.RecordBatch:
             suffixes = np.concatenate(held)
             held.clear()
-            route = plan.value.of(suffixes)
+            route = plan.value[0].of(suffixes)
             order = np.argsort(route, kind="stable")
             cuts = np.flatnonzero(np.diff(route[order])) + 1
             parts = [p for p in np.split(order, cuts) if len(p)]
@@ -195,8 +224,8 @@ def phrase_counts(docs: DataFrame, routes: Routes, least: int) -> DataFrame:
 
         for batch in batches:
             for _, _, s in _slices(batch):
-                held.append(s.table())
-                if sum(map(len, held)) >= TASK_SUFFIXES:
+                held.append(s.table(plan.value[1]))
+                if sum(map(len, held)) >= 2 * TASK_SUFFIXES:
                     yield flush()
         if held:
             yield flush()
@@ -207,7 +236,7 @@ def phrase_counts(docs: DataFrame, routes: Routes, least: int) -> DataFrame:
             codes = np.concatenate([np.searchsorted(words, w).astype(np.int32)[c] for w, c, _ in parts])
             counts = np.concatenate([n for _, _, n in parts])
             phrases, totals = [], []
-            for d, items, n in frequent_prefixes(codes, counts, least, all_pairs=route >= plan.value.whole):
+            for d, items, n in frequent_prefixes(codes, counts, least, all_pairs=route >= plan.value[0].whole):
                 phrases += words[codes[items, :d]].view(np.int64).tolist()
                 totals += n.tolist()
             return pa.RecordBatch.from_arrays([pa.array(phrases, pa.list_(pa.int64())), pa.array(totals, pa.int64())], ["words", "n"])
@@ -269,7 +298,7 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2000, share_p
     for r in known.where("lang is null").collect():  # one row per bucket
         sizes[r.code] = r.n
     words = known.where("word is not null and lang is not null")
-    pairs = phrase_counts(docs, Routes(sizes), least)
+    pairs = phrase_counts(docs, Routes(sizes), least, common_words(words))
     phrases = words.select(F.array("code").alias("words"), "n").unionByName(pairs).checkpoint()
     chosen = _scores(phrases).join(_contained(phrases, share_pct), "words", "left_anti")
     spelled = chosen.select("words", F.posexplode("words").alias("at", "code")).join(words.select("code", "lang", "word"), "code")
