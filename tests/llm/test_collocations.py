@@ -55,12 +55,15 @@ def test_strongest_phrases_of_each_language(spark, rows):
 def test_common_pairs_are_dealt_over_several_tasks(spark, rows):
     docs = spark.createDataFrame([("en", 7, t) for _, t in rows], "lang string, lang_hash long, text string")
     sizes = np.zeros(c.BUCKETS, np.int64)
-    for r in c.census(docs, 3).where("lang is null").collect():
+    known = c.census(docs, 3)
+    for r in known.where("lang is null").collect():
         sizes[r.code] = r.n
     routes = c.Routes(sizes, room=400)
     assert routes.count > routes.whole > 1
     counts = Counter()
     for _, text in rows:
         counts.update(p for p in phrases_of(text) if len(p) > 1)
-    found = c.phrase_counts(docs, routes, 3).collect()
-    assert Counter((len(r.words), r.n) for r in found) == Counter((len(p), n) for p, n in counts.items() if n >= 3)
+    expected = Counter((len(p), n) for p, n in counts.items() if n >= 3)
+    for vocabulary in (None, c.vocabulary_of(known.where("word is not null and lang is not null"))):
+        found = c.phrase_counts(docs, routes, 3, vocabulary).collect()
+        assert Counter((len(r.words), r.n) for r in found) == expected

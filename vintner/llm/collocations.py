@@ -9,8 +9,8 @@ There a three-way multikey quicksort of the suffixes (Bentley and Sedgewick, 199
 splits them word by word: the items equal to the pivot are the occurrences of one
 phrase, and parts smaller than the least count are given up at once.
 
-Suffixes travel as packed arrays with equal ones counted once; words stand in them as
-64-bit hashes, and a suffix ends before the first word too rare for any phrase.
+Suffixes end before the first word too rare for any phrase, and equal ones of a task
+travel once, with their number.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ TASK_SUFFIXES = 1 << 19
 ENDS = np.zeros(256, dtype=bool)
 ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 INSIDE = SPACED & ~ENDS
-_CODEC = pa.Codec("zstd", compression_level=1)
+#: Words that may stand in phrases are numbered as long as the list takes up to 128 MB.
+MOST_WORDS = 1 << 24
+MOST_TASKS = 20_000
 
 
 class Suffixes:
@@ -47,47 +49,40 @@ class Suffixes:
         piece = np.cumsum(ENDS[self.data])[self.words.starts] if len(self.row) else self.row
         self.place = piece + self.row  # grows with every new piece and row
 
-    def table(self, common: np.ndarray | None = None) -> np.ndarray:
-        """One row per position that has a next word: the hashes of up to four words, then 0.
+    def starts(self) -> np.ndarray:
+        """Positions whose next word is in the same piece of text."""
+        return np.flatnonzero(self.place[1:] == self.place[:-1])
 
-        A suffix ends with its piece of text and, given the bits of :func:`common_words`, before the first rare word.
-        """
-        n = len(self.hashes)
-        hashes = self.hashes if common is None else np.where(in_bits(common, self.hashes), self.hashes, np.uint64(0))
-        out = np.zeros((n, DEPTH), np.uint64)
-        out[:, 0] = hashes
-        for k in range(1, min(DEPTH, n)):
-            same = (self.place[k:] == self.place[: n - k]) & (out[: n - k, k - 1] > 0)
-            out[: n - k, k] = np.where(same, hashes[k:], np.uint64(0))
-        return out[out[:, 1] > 0]
+    def buckets(self, at: np.ndarray) -> np.ndarray:
+        return (mix(self.hashes[at] * np.uint64(3) + self.hashes[at + 1]) % np.uint64(BUCKETS)).astype(np.int64)
 
+    def table(self, at: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The codes of up to four words from each position on, then 0: past the end of a piece and from the first 0 on."""
+        out = np.zeros((len(at), DEPTH), codes.dtype)
+        on = np.ones(len(at), bool)
+        for k in range(DEPTH):
+            here = np.minimum(at + k, len(codes) - 1)
+            on = on & (at + k < len(codes)) & (self.place[here] == self.place[at])
+            out[:, k] = np.where(on, codes[here], 0)
+            on = out[:, k] > 0
+        return out
 
-def in_bits(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the bit of each hash is set in a packed table whose size is a power of two."""
-    at = hashes & np.uint64(8 * len(bits) - 1)
-    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
+def vocabulary_of(words: DataFrame) -> np.ndarray | None:
+    """The sorted hashes in ``code``, 8 bytes each; None if they are too many to send to every task."""
+    if words.count() > MOST_WORDS:
+        return None
+    return np.sort(words.select("code").toArrow().column(0).to_numpy().view(np.uint64))
 
-def common_words(words: DataFrame) -> np.ndarray:
-    """A packed bit table of the hashes in ``code``, two to four bytes per word.
 
-    From 32 million words on it stays at 64 MB; more rare words then pass for common ones, which costs time alone.
-    """
-    size = 1 << min(max((words.count() * 2 - 1).bit_length(), 10), 26)
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(size, np.uint8)
-        for batch in batches:
-            at = batch.column(0).to_numpy().view(np.uint64) & np.uint64(8 * size - 1)
-            np.bitwise_or.at(bits, (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-        yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()], pa.binary())], ["bits"])
-
-    tables = words.select("code").mapInArrow(mark, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
-    return tables.treeAggregate(np.zeros(size, np.uint8), np.bitwise_or, np.bitwise_or, depth=3)
-
-
-def buckets(suffixes: np.ndarray) -> np.ndarray:
-    return (mix(suffixes[:, 0] * np.uint64(3) + suffixes[:, 1]) % np.uint64(BUCKETS)).astype(np.int64)
+def encode(vocabulary: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
+    """Places in the vocabulary from 1 on, 0 for other words; without a vocabulary the hashes themselves."""
+    if vocabulary is None:
+        return hashes
+    if not len(vocabulary):
+        return np.zeros(len(hashes), np.uint32)
+    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    return np.where(vocabulary[at] == hashes, at + 1, 0).astype(np.uint32)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, Suffixes]]:
@@ -121,7 +116,7 @@ def census(docs: DataFrame, least: int) -> DataFrame:
                 codes, first, n = np.unique(s.hashes, return_index=True, return_counts=True)
                 named = langs.take(pa.array(s.row[first])).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([named, pa.array(codes.view(np.int64)), _word_texts(s, first), pa.array(n, pa.int64())], ["lang", "code", "word", "n"])
-                sizes += np.bincount(buckets(s.table()), minlength=BUCKETS)
+                sizes += np.bincount(s.buckets(s.starts()), minlength=BUCKETS)
         none = pa.nulls(BUCKETS, pa.string())
         yield pa.RecordBatch.from_arrays([none, pa.array(np.arange(BUCKETS)), none, pa.array(sizes)], ["lang", "code", "word", "n"])
 
@@ -144,31 +139,16 @@ class Routes:
         self.first = np.where(split, self.whole + alone, shared)
         self.count = self.whole + int(self.parts[split].sum())
 
-    def of(self, suffixes: np.ndarray) -> np.ndarray:
-        bucket = buckets(suffixes)
-        return self.first[bucket] + (mix(suffixes[:, 2]) % self.parts[bucket].astype(np.uint64)).astype(np.int64)
-
+    def of(self, bucket: np.ndarray, third: np.ndarray) -> np.ndarray:
+        return self.first[bucket] + (mix(third.astype(np.uint64)) % self.parts[bucket].astype(np.uint64)).astype(np.int64)
 
-def pack(suffixes: np.ndarray, counts: np.ndarray) -> bytes:
-    """Suffixes as a list of their words and small numbers into it, compressed."""
-    words, codes = np.unique(suffixes, return_inverse=True)
-    codes = codes.reshape(suffixes.shape).astype(np.uint32)
-    order = np.lexsort(codes.T[::-1])
-    codes, counts = codes[order], counts[order]
-    new = np.concatenate(([True], (codes[1:] != codes[:-1]).any(axis=1)))
-    starts = np.flatnonzero(new)
-    body = np.concatenate((np.add.reduceat(counts, starts).view(np.uint32), codes[starts].T.ravel()))
-    raw = np.array([len(words), len(starts)], np.uint64).tobytes() + words.tobytes() + body.tobytes()
-    return np.uint64(len(raw)).tobytes() + _CODEC.compress(raw, asbytes=True)
 
-
-def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, numbers (one row of four per suffix) and counts."""
-    raw = _CODEC.decompress(packed[8:], int(np.frombuffer(packed[:8], np.uint64)[0]), asbytes=True)
-    n_words, n = np.frombuffer(raw, np.uint64, 2).astype(np.int64)
-    words = np.frombuffer(raw, np.uint64, n_words, 16)
-    counts = np.frombuffer(raw, np.int64, n, 16 + 8 * n_words)
-    return words, np.frombuffer(raw, np.uint32, DEPTH * n, 16 + 8 * n_words + 8 * n).reshape(DEPTH, n).T, counts
+def distinct(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One index for each distinct row, and how often it stands there."""
+    order = np.lexsort(cells.T)
+    rows = cells[order]
+    starts = np.flatnonzero(np.concatenate(([True], (rows[1:] != rows[:-1]).any(axis=1))))
+    return order[starts], np.diff(np.append(starts, len(rows)))
 
 
 def frequent_prefixes(codes: np.ndarray, counts: np.ndarray, least: int, all_pairs: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -205,56 +185,65 @@ def frequent_prefixes(codes: np.ndarray, counts: np.ndarray, least: int, all_pai
         depth = reached[on]
 
 
-def phrase_counts(docs: DataFrame, routes: Routes, least: int, common: np.ndarray | None = None) -> DataFrame:
-    """Every phrase of two to four words found ``least`` times or more: ``words`` (their codes) and ``n``."""
-    plan = docs.sparkSession.sparkContext.broadcast((routes, common))
+def phrase_counts(docs: DataFrame, routes: Routes, least: int, vocabulary: np.ndarray | None = None) -> DataFrame:
+    """Every phrase of two to four words found ``least`` times or more: ``words`` (their hashes) and ``n``.
+
+    A suffix travels as two numbers if there is a vocabulary, otherwise as four.
+    """
+    plan = docs.sparkSession.sparkContext.broadcast((routes, vocabulary))
+    names = [f"c{i}" for i in range(DEPTH if vocabulary is None else DEPTH // 2)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple] = []
 
         def flush() -> pa.RecordBatch:
-            suffixes = np.concatenate(held)
+            cells, route = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
-            route = plan.value[0].of(suffixes)
-            order = np.argsort(route, kind="stable")
-            cuts = np.flatnonzero(np.diff(route[order])) + 1
-            parts = [p for p in np.split(order, cuts) if len(p)]
-            packed = [pack(suffixes[p], np.ones(len(p), np.int64)) for p in parts]
-            return pa.RecordBatch.from_arrays([pa.array([route[p[0]] for p in parts], pa.int64()), pa.array(packed, pa.binary())], ["route", "packed"])
+            at, counts = distinct(cells)
+            columns = [route[at], counts, *cells[at].view(np.int64).T]
+            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x), pa.int64()) for x in columns], ["route", "n", *names])
 
         for batch in batches:
             for _, _, s in _slices(batch):
-                held.append(s.table(plan.value[1]))
-                if sum(map(len, held)) >= 2 * TASK_SUFFIXES:
+                at = s.starts()
+                codes = encode(plan.value[1], s.hashes)
+                at = at[(codes[at] > 0) & (codes[at + 1] > 0)]
+                suffixes = s.table(at, codes)
+                held.append((suffixes.view(np.uint64), plan.value[0].of(s.buckets(at), suffixes[:, 2])))
+                if sum(len(route) for _, route in held) >= TASK_SUFFIXES:
                     yield flush()
-        if held:
+        if held and sum(len(route) for _, route in held):
             yield flush()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        routes, vocabulary = plan.value
+
         def flush(route: int, parts: list) -> pa.RecordBatch:
-            words = np.unique(np.concatenate([np.zeros(1, np.uint64), *[w for w, _, _ in parts]]))
-            codes = np.concatenate([np.searchsorted(words, w).astype(np.int32)[c] for w, c, _ in parts])
-            counts = np.concatenate([n for _, _, n in parts])
+            cells, counts = np.concatenate([p[:, 1:] for p in parts]), np.concatenate([p[:, 0] for p in parts])
+            codes = cells.view(np.uint64 if vocabulary is None else np.uint32)
             phrases, totals = [], []
-            for d, items, n in frequent_prefixes(codes, counts, least, all_pairs=route >= plan.value[0].whole):
-                phrases += words[codes[items, :d]].view(np.int64).tolist()
+            for d, items, n in frequent_prefixes(codes, counts, least, all_pairs=route >= routes.whole):
+                found = codes[items, :d]
+                phrases += (found if vocabulary is None else vocabulary[found - 1]).view(np.int64).tolist()
                 totals += n.tolist()
             return pa.RecordBatch.from_arrays([pa.array(phrases, pa.list_(pa.int64())), pa.array(totals, pa.int64())], ["words", "n"])
 
-        held: list = []
+        held: list[np.ndarray] = []
         current = -1
         for batch in batches:
-            for route, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if route != current and held:
+            table = np.column_stack([c.to_numpy() for c in batch.columns])
+            for part in np.split(table, np.flatnonzero(np.diff(table[:, 0])) + 1):
+                if held and part[0, 0] != current:
                     yield flush(current, held)
                     held = []
-                current = route
-                held.append(unpack(packed.as_py()))
+                current = part[0, 0]
+                held.append(part[:, 1:])
         if held:
             yield flush(current, held)
 
-    sent = docs.mapInArrow(send, "route long, packed binary").repartition(routes.count, "route").sortWithinPartitions("route")
-    found = sent.mapInArrow(sort, "words array<long>, n long")
+    sent = docs.mapInArrow(send, f"route long, n long, {', '.join(f'{c} long' for c in names)}")
+    dealt = sent.repartition(min(routes.count, MOST_TASKS), "route").sortWithinPartitions("route")
+    found = dealt.mapInArrow(sort, "words array<long>, n long")
     return found.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
@@ -298,7 +287,7 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2000, share_p
     for r in known.where("lang is null").collect():  # one row per bucket
         sizes[r.code] = r.n
     words = known.where("word is not null and lang is not null")
-    pairs = phrase_counts(docs, Routes(sizes), least, common_words(words))
+    pairs = phrase_counts(docs, Routes(sizes), least, vocabulary_of(words))
     phrases = words.select(F.array("code").alias("words"), "n").unionByName(pairs).checkpoint()
     chosen = _scores(phrases).join(_contained(phrases, share_pct), "words", "left_anti")
     spelled = chosen.select("words", F.posexplode("words").alias("at", "code")).join(words.select("code", "lang", "word"), "code")
