@@ -13,7 +13,7 @@ from vintner.plans import catalog, lifecycle
 from vintner.plans.reference_sql import reference_sql, reference_sql_names
 
 TABLES = ["lab_csv_lines", "lab_samples", "scoring_batches", "experiments", "runs", "run_tags",
-          "run_metrics", "run_params", "model_versions", "release_files"]
+          "run_metrics", "run_params", "model_versions", "release_files", "registry_states"]
 
 
 def _norm(v):

@@ -320,6 +320,30 @@ def model_lineage(
     )
 
 
+def registration_audit(model_versions: DataFrame, runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame) -> DataFrame:
+    """For every version that came from a trial: how the trial ranks in its search by mse, and the best trial.
+
+    Trials naming the same parent form one search, whether or not that run exists.
+    Null and NaN mse rank last; ties go to the latest start, then the run id.
+    """
+    trials = tracking.children_with_metric(runs, run_tags, run_metrics, ["mse"]).where(F.col("parent_run_id").isNotNull())
+    trials = trials.select("parent_run_id", "run_uuid", "start_time", "mse")
+    # Only searches that a version came from are ranked.
+    registered = model_versions.select(F.col("run_id").alias("run_uuid")).distinct()
+    searches = trials.join(registered, "run_uuid", "left_semi").select("parent_run_id").distinct()
+    trials = trials.join(searches, "parent_run_id", "left_semi")
+    bad = F.col("mse").isNull() | F.isnan("mse")
+    order = [bad.asc(), F.when(~bad, F.col("mse")).asc(), F.col("start_time").desc(), F.col("run_uuid").asc()]
+    ranked = ordered_scan(trials, "parent_run_id", order, number_as="trial_rank")
+    sizes = ranked.groupBy("parent_run_id").agg(F.count(F.lit(1)).alias("n_trials"))
+    best = ranked.where(F.col("trial_rank") == 1).select("parent_run_id", F.col("run_uuid").alias("best_run_id"), F.col("mse").alias("best_mse"))
+    found = ranked.join(sizes, "parent_run_id").join(best, "parent_run_id").withColumnRenamed("run_uuid", "run_id")
+    return model_versions.join(found, "run_id").select(
+        "name", "version", "current_stage", "run_id", "parent_run_id", "mse", "n_trials", "trial_rank",
+        "best_run_id", "best_mse", (F.col("trial_rank") == 1).alias("was_best"),
+    )
+
+
 def version_leaderboard(model_versions: DataFrame, runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
     """Each model's versions ranked by the mse of the active run they came from.
 
@@ -374,6 +398,28 @@ class AmbiguousExperiment(ValueError):
     """Raised when an experiment name stands for more than one active experiment."""
 
 
+def active_experiment(experiments: DataFrame, name: str) -> int:
+    """The id of the one active experiment of that name."""
+    named = experiments.where((F.col("name") == name) & (F.col("lifecycle_stage") == "active"))
+    ids = [r[0] for r in named.select("experiment_id").distinct().collect()]
+    if len(ids) > 1:
+        raise AmbiguousExperiment(f"{len(ids)} active experiments are named {name!r}")
+    if not ids:
+        raise NoMatchingRun(f"no active experiment named {name!r}")
+    return ids[0]
+
+
+def searches_named(runs: DataFrame, run_tags: DataFrame, experiment_id: int, search_name: str) -> DataFrame:
+    """The active parent runs of that name in an experiment; the tag scans filter on key and value."""
+    active = tracking.active_runs(runs).select("run_uuid", "start_time", "experiment_id")
+    with_parent = run_tags.where(F.col("key") == TAG_PARENT_RUN).select("run_uuid")
+    return (
+        active.where(F.col("experiment_id") == experiment_id)
+        .join(tracking.runs_tagged(run_tags, TAG_RUN_NAME, search_name), "run_uuid", "left_semi")
+        .join(with_parent, "run_uuid", "left_anti")
+    )
+
+
 def register_best_model(
     experiments: DataFrame, runs: DataFrame, run_tags: DataFrame, run_metrics: DataFrame,
     model_versions: DataFrame, experiment_name: str, search_name: str, model_name: str,
@@ -386,24 +432,10 @@ def register_best_model(
     Raises ``NoMatchingRun`` when there is no such parent or child, and
     ``AmbiguousExperiment`` when several active experiments share the name.
     """
-    exp_ids = [
-        r[0] for r in experiments.where(
-            (F.col("name") == experiment_name) & (F.col("lifecycle_stage") == "active")
-        ).select("experiment_id").distinct().collect()
-    ]
-    if len(exp_ids) > 1:
-        raise AmbiguousExperiment(f"{len(exp_ids)} active experiments are named {experiment_name!r}")
-    if not exp_ids:
-        raise NoMatchingRun(f"no active experiment named {experiment_name!r} (search {search_name!r})")
-    # Look the search up by its name and parent link: the tag scans filter on the
-    # value, and metrics are reduced for the few candidate runs only.
+    experiment_id = active_experiment(experiments, experiment_name)
+    # Metrics are reduced for the few candidate runs only.
+    parents = searches_named(runs, run_tags, experiment_id, search_name)
     active = tracking.active_runs(runs).select("run_uuid", "start_time", "experiment_id")
-    with_parent = run_tags.where(F.col("key") == TAG_PARENT_RUN).select("run_uuid")
-    parents = (
-        active.where(F.col("experiment_id").isin(exp_ids))
-        .join(tracking.runs_tagged(run_tags, TAG_RUN_NAME, search_name), "run_uuid", "left_semi")
-        .join(with_parent, "run_uuid", "left_anti")
-    )
     parent = tracking.best_of(parents, run_metrics, "loss", "ASC")
     if not parent or parent[0][0] is None:
         raise NoMatchingRun(f"no parent run named {search_name!r} in experiment {experiment_name!r}")

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from vintner.functions import metrics as M
 from vintner.functions.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, is_test_side
 from vintner.operators.features import sample_numbers, scoring_numbers
+from vintner.operators.history import serving_timeline
 from vintner.operators.registry import NoProductionVersion, serving_version
 from vintner.operators.training import VECTOR_COL, input_name
+from vintner.plans.joins import join_latest
 from vintner.plans.layout import spread
 from vintner.schema import FEATURES, SAMPLE_KEY
 
@@ -56,6 +58,41 @@ def _predict(model: PipelineModel, df: DataFrame, inputs: list, usable) -> DataF
     )
 
 
+def predict_numbers(df: DataFrame, model: PipelineModel, inputs: list, out: str) -> DataFrame:
+    """``df`` with the model's prediction for the double columns ``inputs`` (in feature order) in ``out``; nulls read as 0."""
+    given = df.select("*", *[F.coalesce(x, F.lit(0.0)).alias(input_name(f)) for f, x in zip(FEATURES, inputs)])
+    return model.transform(given).withColumnRenamed("prediction", out).drop(VECTOR_COL, *[input_name(f) for f in FEATURES])
+
+
+def score_as_of(
+    table: DataFrame, states: DataFrame, model_versions: DataFrame, model_name: str, artifact_root: str | None
+) -> DataFrame:
+    """Every row scored with the version that served Production when the row was received.
+
+    ``states`` are successive registry states, ``model_versions`` tells where each version's model lies.
+    Adds ``state_at`` (the row's registry state), ``model_version`` as text and ``prediction``; null
+    where no version served, and no prediction where a feature is unusable.  All versions
+    are loaded, one at most per state, but a row is evaluated by its own version only.
+    """
+    timeline = serving_timeline(states, model_name)
+    served = {r[0] for r in timeline.select("version").distinct().collect()} - {None}
+    found = model_versions.where((F.col("name") == model_name) & F.col("version").isin(sorted(served))).select("version", "source").collect()
+    if missing := served - {r.version for r in found}:
+        raise LookupError(f"model {model_name!r} has no stored versions {sorted(missing)}, which served Production")
+    places: dict[str, list[int]] = {}
+    for r in found:
+        places.setdefault(artifact_path(r.source, artifact_root), []).append(r.version)
+    rows = join_latest(spread(table.drop("state_at", "model_version", "prediction")), "received_at", timeline.withColumnRenamed("version", "_version"), "state_at")
+    inputs, usable = scoring_numbers(rows)
+    prediction = F.lit(None).cast("double")
+    for i, (place, versions) in enumerate(places.items()):
+        rows = predict_numbers(rows, load_model(place), inputs, f"_p{i}")
+        prediction = F.when(F.col("_version").isin(versions), F.col(f"_p{i}")).otherwise(prediction)
+    return rows.withColumns({"model_version": F.col("_version").cast("string"), "prediction": F.when(usable, prediction)}).drop(
+        "_version", *[f"_p{i}" for i in range(len(places))]
+    )
+
+
 def score_table(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Feature-table rows (text measurements, stored total_acidity) with a ``prediction`` column appended.
 

@@ -46,8 +46,8 @@ SEARCH_SPACE = [
 ]
 DEFAULT_TRIALS = 10
 DEFAULT_PARALLELISM = 4
-#: Partitions of the training rows. Part of what a fitted forest depends on, so it never follows the machine.
-TRAINING_PARTITIONS = 8
+#: Training rows in one partition. A fitted forest depends on the partitions, so they follow the rows, never the machine.
+ROWS_PER_PARTITION = 25_000
 
 
 def input_name(feature: str) -> str:
@@ -126,17 +126,19 @@ def training_split(
     seed: int = DEFAULT_SEED,
     fraction: float = DEFAULT_TEST_FRACTION,
     persist: bool = True,
-    partitions: int = TRAINING_PARTITIONS,
+    partitions: int | None = None,
 ) -> Split:
     """Usable samples with model inputs, split by the seeded key hash.
 
     The parsed rows are persisted once (memory, spilling to disk) because
     every trial reads them; the train and test sides are filters over that
     copy.  The bootstrap draws rows by partition and position, so rows are laid
-    out by their key in ``partitions`` sorted partitions: the same rows, seed and
-    number give the same forest on any machine.
+    out by a hash of their contents in sorted partitions, one for every
+    ``ROWS_PER_PARTITION`` rows unless ``partitions`` is given: the same rows and
+    seed give the same forest on any machine.
     """
-    raw = samples.repartition(partitions, SAMPLE_KEY).sortWithinPartitions(SAMPLE_KEY, *[c for c in samples.columns if c != SAMPLE_KEY])
+    count = partitions or max(1, math.ceil(samples.count() / ROWS_PER_PARTITION))
+    raw = samples.repartition(count, *samples.columns).sortWithinPartitions(*samples.columns)
     cols = [SAMPLE_KEY, "label", *[input_name(f) for f in FEATURES]]
     # Parse every cell once: the usable flag is kept as a column of the
     # persisted copy and filtered there, rather than re-parsed in a filter.
@@ -226,12 +228,13 @@ def hyperparameter_search(
     artifact_root: str | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
     seed: int = DEFAULT_SEED,
+    artifact_name: str = "model",
 ) -> SearchResult:
     """Evaluate every trial on the shared split, ``parallelism`` at a time.
 
     A failing trial is recorded with status 'failed' and null metrics; the
     others go on.  With ``artifact_root``, trial t's model is saved under
-    ``<artifact_root>/<child run id>/model``.  Raises ``SearchFailed`` if
+    ``<artifact_root>/<child run id>/<artifact_name>``.  Raises ``SearchFailed`` if
     every trial fails.
     """
 
@@ -241,7 +244,7 @@ def hyperparameter_search(
             model, m = evaluate_trial(split, s["num_trees"], s["min_leaf_size"], s["max_depth"], seed)
             out.update(mse=m["mse"], mae=m["mae"], r2=m["r2"], status="ok")
             if artifact_root:
-                path = f"{artifact_root}/{child_run_id(search_id, s['trial_index'])}/model"
+                path = f"{artifact_root}/{child_run_id(search_id, s['trial_index'])}/{artifact_name}"
                 model.write().overwrite().save(path)
                 out["model_path"] = path
         except Exception as e:  # one bad trial must not stop the search

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.operators import evaluation, features, landing, monitoring, registry, samples, tracking
+from vintner.operators import evaluation, features, history, landing, monitoring, registry, samples, tracking
 from vintner.sources.lake import Lake
 
 DEFAULT_EXPERIMENT = "/Shared/quality/wine-grade/experiments/v1"
@@ -115,6 +115,15 @@ def run_log_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return tracking.run_log_snapshot(t.runs, t.run_tags, t.run_metrics, t.run_params)
 
 
+def registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.registry_history(Lake(spark, folder).registry_states)
+
+
+def registration_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Lake(spark, folder)
+    return registry.registration_audit(t.model_versions, t.runs, t.run_tags, t.run_metrics)
+
+
 def latest_search_name(spark: SparkSession, folder: str, experiment_name: str = DEFAULT_EXPERIMENT) -> str | None:
     """The name of the most recently started named parent run in an active experiment."""
     t = Lake(spark, folder)

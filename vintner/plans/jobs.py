@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintner.functions import metrics as M
-from vintner.operators import landing, registry, scoring, training
+from vintner.operators import landing, registry, scoring, tracking, training
 from vintner.operators.features import build_feature_table, usable_samples
-from vintner.schema import STAGE_NONE, STAGE_STAGING
+from vintner.schema import STAGE_NONE, STAGE_STAGING, TAG_PARENT_RUN
 from vintner.session import new_work_dir
 from vintner.sources.tables import append_table, overwrite_table, scan_csv
+from vintner.sources.tracking_store import Run, TrackingStore
 
 REGISTRY_COLUMNS = [
     "name", "version", "creation_time", "last_updated_time", "current_stage",
@@ -136,9 +137,7 @@ def training_job(
     run_name = now.strftime("%Y%m%d-%H%M")
     search_id = uuid.uuid4().hex
     settings = [r.asDict() for r in training.draw_settings(spark, n_trials, seed).collect()]
-    split = training.training_split(
-        samples, seed=seed, partitions=partitions or training.TRAINING_PARTITIONS
-    )
+    split = training.training_split(samples, seed=seed, partitions=partitions)
     try:
         result = training.hyperparameter_search(
             split, settings, search_id, artifact_root=workspace.artifacts, parallelism=parallelism, seed=seed
@@ -166,6 +165,63 @@ def training_job(
     return TrainingOutcome(out, version, run_name, search_id, registry_path, best_run)
 
 
+class SearchNameTaken(ValueError):
+    """Raised when an experiment already has a search of the name a new one asks for."""
+
+
+def search_registration_job(
+    samples: DataFrame, experiments: DataFrame, store: TrackingStore, model_versions: DataFrame,
+    experiment_name: str, search_name: str, model_name: str, workspace: Workspace,
+    metric: str = "mse", direction: str = "ASC", artifact_name: str = "model",
+    n_trials: int = training.DEFAULT_TRIALS, seed: int = training.DEFAULT_SEED, user: str = "vintner",
+) -> tuple[DataFrame, str]:
+    """Searches forest settings, records the search in the tracking store, and registers the winner found there.
+
+    The parent run carries the name and the least mse as ``loss``; every trial is a child
+    with its settings, its metrics (none if it failed) and its model.  The winner is then
+    looked up in the stored tables by experiment, search name and metric, and becomes the model's
+    next version.  Returns the trials as read back from the store, the winner with
+    its version and source, and the location of the new registry state.
+    """
+    spark = samples.sparkSession
+    experiment_id = registry.active_experiment(experiments, experiment_name)
+    if not registry.searches_named(store.runs, store.run_tags, experiment_id, search_name).isEmpty():
+        raise SearchNameTaken(f"experiment {experiment_name!r} already has a search named {search_name!r}")
+    started, search_id = dt.datetime.now(dt.timezone.utc), uuid.uuid4().hex
+    settings = [r.asDict() for r in training.draw_settings(spark, n_trials, seed).collect()]
+    split = training.training_split(samples, seed=seed)
+    try:
+        found = training.hyperparameter_search(split, settings, search_id, workspace.artifacts, seed=seed, artifact_name=artifact_name)
+    finally:
+        split.unpersist()
+    ended = dt.datetime.now(dt.timezone.utc)
+
+    def run(run_id: str, status: str, **more) -> Run:
+        return Run(run_id, experiment_id, status, started, ended, f"{workspace.artifacts}/{run_id}", **more)
+
+    loss = training.best_trial(found.trials)["mse"]
+    store.add([run(search_id, "FINISHED", name=search_name, metrics={"loss": loss}), *[
+        run(
+            training.child_run_id(search_id, t["trial_index"]), "FINISHED" if t["status"] == "ok" else "FAILED", parent_run_id=search_id,
+            params={"n_estimators": t["num_trees"], "min_samples_leaf": t["min_leaf_size"], "max_depth": t["max_depth"]},
+            metrics={m: t[m] for m in ("mse", "mae", "r2") if t[m] is not None},
+        ) for t in found.trials
+    ]], user)
+    version, location = register_best_model(
+        experiments, store.runs, store.run_tags, store.run_metrics, model_versions,
+        experiment_name, search_name, model_name, workspace, metric=metric, direction=direction, artifact_name=artifact_name,
+    )
+    won = version.collect()[0]
+    ids = [r[0] for r in tracking.runs_tagged(store.run_tags, TAG_PARENT_RUN, won.parent_run_id).collect()]
+    of_search = F.col("run_uuid").isin(ids)
+    trials = tracking.trial_results(*[t.where(of_search) for t in (store.runs, store.run_tags, store.run_metrics, store.run_params)])
+    is_won = F.col("run_uuid") == won.run_id
+    return trials.select(
+        F.col("run_uuid").alias("run_id"), "parent_run_id", "experiment_id", "num_trees", "min_leaf_size", "max_depth", "mse", "mae", "r2",
+        is_won.alias("registered"), F.when(is_won, won.version).cast("int").alias("version"), F.when(is_won, won.source).alias("source"),
+    ), location
+
+
 # --- inference ------------------------------------------------------------------------------
 
 def inference_job(

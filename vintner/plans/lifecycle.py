@@ -19,6 +19,7 @@ from vintner.plans.catalog import DEFAULT_EXPERIMENT, DEFAULT_MODEL, latest_sear
 from vintner.session import new_work_dir
 from vintner.sources.lake import Lake
 from vintner.sources.tables import OverwriteOfSourceError, overwrite_table as overwrite
+from vintner.sources.tracking_store import TrackingStore
 
 # Settings of the single-candidate reports.
 DEFAULT_TREES = 20
@@ -137,6 +138,17 @@ def training_job(spark: SparkSession, folder: str, model_name: str = DEFAULT_MOD
     return outcome.trials
 
 
+def search_registration_job(
+    spark: SparkSession, folder: str, experiment_name: str = DEFAULT_EXPERIMENT, search_name: str | None = None, model_name: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """A search recorded in the tracking store and its winner, found there, registered as the model's next version."""
+    t = Lake(spark, folder)
+    ws = jobs.Workspace.create(spark, "search-registration")
+    name = search_name or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d-%H%M%S-%f")
+    store = TrackingStore.create(spark, folder, f"{ws.root}/tracking")
+    return jobs.search_registration_job(t.lab_samples, t.experiments, store, t.model_versions, experiment_name, name, model_name, ws)[0]
+
+
 def promotion_job(spark: SparkSession, folder: str) -> DataFrame:
     """Applies the committed release requests; the new registry goes to a new location."""
     t = Lake(spark, folder)

@@ -33,11 +33,13 @@ def ordered_scan(
     running_min_of: str | None = None,
     running_min_as: str | None = None,
     partitions: int | None = None,
+    number_type: str = "int",
 ) -> DataFrame:
     """``df`` with ``number_as`` = 1, 2, ... within ``group`` by ``order`` (which must be total).
 
     With ``running_min_of``, also ``running_min_as`` = the least value of that
-    column over the group's rows up to and including this one.
+    column over the group's rows up to and including this one.  Groups of more than
+    2 billion rows need ``number_type`` bigint.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -62,7 +64,7 @@ def ordered_scan(
     on = (F.col(SLICE) == F.col("_c_slice")) & F.col(group).eqNullSafe(F.col("_c_group"))
     joined = sliced.join(carry, on, "inner").drop("_c_slice", "_c_group")
     within = Window.partitionBy(SLICE, group).orderBy(*order)
-    out = joined.withColumn(number_as, (F.row_number().over(within) + F.col("_offset")).cast("int"))
+    out = joined.withColumn(number_as, (F.row_number().over(within) + F.col("_offset")).cast(number_type))
     if running_min_of:
         upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         # least() skips nulls, so the first slice of a group keeps its own running minimum.
