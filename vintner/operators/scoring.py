@@ -84,12 +84,17 @@ def score_as_of(
         places.setdefault(artifact_path(r.source, artifact_root), []).append(r.version)
     rows = join_latest(spread(table.drop("state_at", "model_version", "prediction")), "received_at", timeline.withColumnRenamed("version", "_version"), "state_at")
     inputs, usable = scoring_numbers(rows)
-    prediction = F.lit(None).cast("double")
+    rows = rows.select("*", usable.alias("_usable"), *[F.coalesce(x, F.lit(0.0)).alias(input_name(f)) for f, x in zip(FEATURES, inputs)])
+    rows = rows.withColumn("_best", F.lit(None).cast("double"))
     for i, (place, versions) in enumerate(places.items()):
-        rows = predict_numbers(rows, load_model(place), inputs, f"_p{i}")
-        prediction = F.when(F.col("_version").isin(versions), F.col(f"_p{i}")).otherwise(prediction)
-    return rows.withColumns({"model_version": F.col("_version").cast("string"), "prediction": F.when(usable, prediction)}).drop(
-        "_version", *[f"_p{i}" for i in range(len(places))]
+        *prepare, forest = load_model(place).stages
+        for stage in prepare if i == 0 else ():  # the models share their inputs
+            rows = stage.transform(rows)
+        # Taken up at once, the forest is only evaluated inside the condition.
+        own = F.col("_usable") & F.col("_version").isin(versions)
+        rows = forest.transform(rows).withColumn("_best", F.when(own, F.col("prediction")).otherwise(F.col("_best"))).drop("prediction")
+    return rows.withColumns({"model_version": F.col("_version").cast("string"), "prediction": F.col("_best")}).drop(
+        "_version", "_usable", "_best", VECTOR_COL, *[input_name(f) for f in FEATURES]
     )
 
 
