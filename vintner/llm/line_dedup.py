@@ -53,11 +53,22 @@ def _spots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes & last).astype(np.int64), ((hashes >> np.uint64(32)) & last).astype(np.int64)
 
 
+def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether both bits of each hash are set in a packed filter."""
+    p, q = _spots(hashes)
+    return ((bits[p >> 3] >> (p & 7).astype(np.uint8)) & (bits[q >> 3] >> (q & 7).astype(np.uint8)) & 1).astype(bool)
+
+
+def _add(bits: np.ndarray, hashes: np.ndarray) -> None:
+    for at in _spots(hashes):
+        np.bitwise_or.at(bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
+
+
 def repeated_line_filter(docs: DataFrame, min_chars: int) -> np.ndarray:
     """Packed bits of a Bloom filter that holds the hash of every line found in two documents or more."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, again = np.zeros(FILTER_BITS, bool), np.zeros(FILTER_BITS, bool)
+        once, again = np.zeros(FILTER_BITS // 8, np.uint8), np.zeros(FILTER_BITS // 8, np.uint8)
         for batch in batches:
             for start, stop in text_slices(batch.column(0)):
                 data, offsets = text_bytes(batch.column(0).slice(start, stop - start))
@@ -67,11 +78,9 @@ def repeated_line_filter(docs: DataFrame, min_chars: int) -> np.ndarray:
                 # A line repeated inside one document counts once.
                 _, kept = np.unique(mix(hashes + mix(lines.row[long].astype(np.uint64))), return_index=True)
                 hashes, counts = np.unique(hashes[kept], return_counts=True)
-                p, q = _spots(hashes)
-                seen = (once[p] & once[q]) | (counts > 1)
-                again[p[seen]] = again[q[seen]] = True
-                once[p] = once[q] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(x).tobytes()], pa.binary()) for x in (once, again)], ["once", "again"])
+                _add(again, hashes[_holds(once, hashes) | (counts > 1)])
+                _add(once, hashes)
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (once, again)], ["once", "again"])
 
     def join(a: tuple, b: tuple) -> tuple:
         return a[0] | b[0], a[1] | b[1] | (a[0] & b[0])
@@ -92,15 +101,13 @@ def surplus_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     again = spark.sparkContext.broadcast(repeated_line_filter(docs, min_chars))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(again.value).view(bool)
         for batch in batches:
             for start, stop in text_slices(batch.column(1)):
                 ids = batch.column(0).slice(start, stop - start).to_numpy(zero_copy_only=False)
                 data, offsets = text_bytes(batch.column(1).slice(start, stop - start))
                 lines = Lines(data, offsets)
                 long = np.flatnonzero(lines.key_chars >= min_chars)
-                p, q = _spots(hash_runs(data, lines.key_starts[long], lines.key_ends[long]))
-                long = long[bits[p] & bits[q]]
+                long = long[_holds(again.value, hash_runs(data, lines.key_starts[long], lines.key_ends[long]))]
                 raw = data.tobytes()
                 keys = [_digest(raw[a:b]) for a, b in zip(lines.key_starts[long].tolist(), lines.key_ends[long].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[lines.row[long]], pa.int64()), pa.array(keys, pa.binary())], ["doc", "key"])
