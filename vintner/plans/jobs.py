@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintner.functions import metrics as M
-from vintner.operators import landing, registry, scoring, tracking, training
+from vintner.operators import distributions, landing, registry, scoring, tracking, training
 from vintner.operators.features import build_feature_table, usable_samples
 from vintner.schema import STAGE_NONE, STAGE_STAGING, TAG_PARENT_RUN
 from vintner.session import new_work_dir
@@ -234,6 +234,20 @@ def inference_job(
     return table.sparkSession.read.parquet(output_path)
 
 
+# --- monitoring -----------------------------------------------------------------------------
+
+def distribution_drift_job(batches: DataFrame, samples: DataFrame, summary_path: str) -> DataFrame:
+    """Stores a summary of every lot's features and compares lots, and all lots together, with the labelled samples.
+
+    Rows for all lots (null ``lot_code``) come from the stored summaries.  Columns: lot_code, feature, n_values,
+    p05, p50, p95 and distance.
+    """
+    lots = write_table(distributions.summarise(batches, "lot_code"), summary_path)
+    both = lots.unionByName(distributions.merge(lots).withColumn("lot_code", F.lit(None).cast("string")))
+    baseline = distributions.summarise(build_feature_table(samples))
+    return distributions.compare(both, baseline).select("lot_code", "feature", "n_values", "p05", "p50", "p95", "distance")
+
+
 # --- validation -----------------------------------------------------------------------------
 
 VERSIONS_PER_PASS = 8

@@ -149,6 +149,12 @@ def search_registration_job(
     return jobs.search_registration_job(t.lab_samples, t.experiments, store, t.model_versions, experiment_name, name, model_name, ws)[0]
 
 
+def distribution_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each lot's feature distributions lie from those of the labelled samples."""
+    t = Lake(spark, folder)
+    return jobs.distribution_drift_job(t.scoring_batches, t.lab_samples, f"{new_work_dir(spark, 'drift')}/summaries")
+
+
 def promotion_job(spark: SparkSession, folder: str) -> DataFrame:
     """Applies the committed release requests; the new registry goes to a new location."""
     t = Lake(spark, folder)
