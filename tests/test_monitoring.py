@@ -65,3 +65,22 @@ def test_comparison_says_how_certain_it_is(spark, data_root, tmp_dir):
     assert abs(found[2].low - low) < 0.1 * (high - low) and abs(found[2].high - high) < 0.1 * (high - low)
     alone = comparison.compare_candidates(samples, registry, "n", None).collect()
     assert [(r.production_version, r.production_mse, r.low, r.verdict) for r in alone] == [(None,) * 4]
+
+
+def test_each_validated_version_reports_its_own_error(spark, data_root, tmp_dir, monkeypatch):
+    samples = Lake(spark, f"{data_root}/sf0.001").lab_samples
+    split = training.training_split(samples)
+    for depth in range(3):
+        training.fit_random_forest(split.train, 3, 2, depth).write().save(f"{tmp_dir}/{depth}")
+    split.unpersist()
+    registry = spark.createDataFrame(
+        [("m", v + 1, None, None, "None", f"{tmp_dir}/{v}", None, "READY", None) for v in range(3)],
+        "name string, version int, creation_time timestamp, last_updated_time timestamp, current_stage string, source string, run_id string, status string, description string")
+    requests = spark.createDataFrame([(f"r{v}", None, "m", v) for v in range(1, 5)], "path string, committed_at timestamp, model_name string, model_version int")
+    monkeypatch.setattr(jobs, "VERSIONS_PER_PASS", 2)
+    report, _ = jobs.validate_requests(requests, registry, samples, None)
+    found = {r.model_version: r.mse for r in report.collect()}
+    for v in range(3):
+        scored = scoring.score_samples(samples, scoring.load_model(f"{tmp_dir}/{v}")).collect()
+        assert found[v + 1] == pytest.approx(sum((r.quality - r.prediction) ** 2 for r in scored) / len(scored))
+    assert found[4] is None

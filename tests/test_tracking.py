@@ -73,3 +73,42 @@ def test_only_existing_parents_report_a_loss(spark):
     )
     found = tracking.parent_loss_from_children(runs, tags, metrics).collect()
     assert [(r.parent_run_id, r.n_children, r.loss) for r in found] == [("p", 1, 0.5)]
+
+
+def _parents(spark):
+    """Two experiments; in the first, three parents named ``nightly`` and one ``Nightly``, with children of two of them."""
+    made = [("p1", 1, 0, "active"), ("p2", 1, 5, "active"), ("p3", 1, 9, "active"), ("p4", 1, 1, "active"), ("gone", 1, 2, "deleted"),
+            ("q1", 2, 0, "active"), ("c1", 1, 3, "active"), ("c2", 1, 4, "active"), ("c3", 1, 6, "active")]
+    runs = spark.createDataFrame(
+        [(r, e, "u", "FINISHED", T0 + dt.timedelta(minutes=m), T0, s, "a") for r, e, m, s in made],
+        "run_uuid string, experiment_id bigint, user_id string, status string, start_time timestamp, "
+        "end_time timestamp, lifecycle_stage string, artifact_uri string")
+    names = [(r, "mlflow.runName", "nightly") for r in ("p1", "p2", "p3", "gone", "q1", "c3")] + [("p4", "mlflow.runName", "Nightly")]
+    links = [("c1", "mlflow.parentRunId", "p1"), ("c2", "mlflow.parentRunId", "p4"), ("c3", "mlflow.parentRunId", "p2")]
+    tags = spark.createDataFrame(names + names[:1] + links, "run_uuid string, key string, value string")
+    return runs, tags
+
+
+def test_best_parent_by_hand(spark):
+    runs, tags = _parents(spark)
+    log = [("p1", "loss", 0.5, T0, 0), ("p1", "loss", 0.7, T0, 1), ("p2", "loss", 0.6, T0, 0), ("p3", "loss", NAN, T0, 0), ("gone", "loss", 0.1, T0, 0), ("c3", "loss", 0.0, T0, 0)]
+    metrics = spark.createDataFrame(log, "run_uuid string, key string, value double, logged_at timestamp, step bigint")
+
+    def best(direction):
+        found = tracking.best_parent_run(runs, tags, metrics, "loss", direction).collect()
+        return {(r.experiment_id, r.run_name): (r.run_uuid, r.loss, r.n_candidates) for r in found}
+
+    others = {(1, "Nightly"): ("p4", None, 1), (2, "nightly"): ("q1", None, 1)}
+    assert best("ASC") == {(1, "nightly"): ("p2", 0.6, 3), **others}
+    assert best("DESC") == {(1, "nightly"): ("p1", 0.7, 3), **others}
+
+
+def test_filter_runs_by_hand(spark):
+    runs, tags = _parents(spark)
+    experiments = spark.createDataFrame([(1, "wine", "active"), (2, "wine", "deleted"), (3, "wine ", "active")], "experiment_id bigint, name string, lifecycle_stage string")
+    found = tracking.filter_runs(experiments, runs, tags, "wine", "nightly").collect()
+    assert {(r.run_uuid, r.parent_run_id, r.run_name, r.is_parent) for r in found} == {
+        ("p1", None, "nightly", True), ("p2", None, "nightly", True), ("p3", None, "nightly", True),
+        ("c1", "p1", None, False), ("c3", "p2", "nightly", False),
+    }
+    assert len(found) == 5

@@ -63,7 +63,12 @@ def classified_lines(lines: DataFrame, columns: list[str] = EXPORT_HEADER) -> Da
 
 def csv_quarantine(lines: DataFrame) -> DataFrame:
     """Non-blank data lines whose field count differs from their file's header."""
-    bad = classified_lines(lines).where(F.col("kind") == "bad_width")
+    return quarantined(classified_lines(lines))
+
+
+def quarantined(classified: DataFrame) -> DataFrame:
+    """The lines of wrong width among classified ones, with the reason."""
+    bad = classified.where(F.col("kind") == "bad_width")
     reason = F.when(F.col("n_fields") < F.col("expected"), "too_few_fields").otherwise("too_many_fields")
     return bad.select("file_name", "line_no", "n_fields", "expected", reason.alias("reason"), "line")
 
@@ -107,7 +112,12 @@ def parsed_rows(lines: DataFrame, columns: list[str] = EXPORT_HEADER) -> DataFra
     Cells map to columns by header name; an empty cell is null, other cells
     keep their text.  Blank and wrong-width lines give no row.
     """
-    rows = classified_lines(lines, columns).where(F.col("kind") == "row")
+    return cells_by_name(classified_lines(lines, columns), columns)
+
+
+def cells_by_name(classified: DataFrame, columns: list[str] = EXPORT_HEADER) -> DataFrame:
+    """The rows among classified lines, with one text column per header name."""
+    rows = classified.where(F.col("kind") == "row")
     cells = []
     for i, c in enumerate(columns):
         cell = F.get(F.col("fields"), F.col("positions")[i])
@@ -117,7 +127,12 @@ def parsed_rows(lines: DataFrame, columns: list[str] = EXPORT_HEADER) -> DataFra
 
 def feature_rows(lines: DataFrame) -> DataFrame:
     """Landed lines to feature-table rows: parsed, names normalised, total acidity derived."""
-    rows = parsed_rows(lines)
+    return features_of(classified_lines(lines))
+
+
+def features_of(classified: DataFrame) -> DataFrame:
+    """Feature-table rows of the rows among classified lines."""
+    rows = cells_by_name(classified)
     renamed = rows.toDF(*[normalized_name(c) for c in rows.columns])
     return renamed.withColumn(
         TOTAL_ACIDITY, to_number("fixed_acidity") + to_number("volatile_acidity")

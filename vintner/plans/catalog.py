@@ -7,12 +7,16 @@ report can be run, scheduled or compared without further wiring.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintner.operators import evaluation, features, history, landing, monitoring, registry, samples, tracking
 from vintner.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 DEFAULT_EXPERIMENT = "/Shared/quality/wine-grade/experiments/v1"
 DEFAULT_MODEL = "Wine-Grade-RF-000001"
 
@@ -51,7 +55,10 @@ def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.assemble_features(Lake(spark, folder).lab_samples).rows
+    """The usable labelled samples as feature arrays; logs how many others were set aside."""
+    assembled = features.assemble_features(Lake(spark, folder).lab_samples)
+    log.warning("assemble_features: %d labelled samples set aside for a missing or unreadable value", assembled.rejected_count())
+    return assembled.rows
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:

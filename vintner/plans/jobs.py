@@ -78,11 +78,18 @@ def feature_job(lines: DataFrame, table_path: str, quarantine_path: str | None =
     """Landed export lines to the feature table at ``table_path``, replacing its contents.
 
     Lines with a wrong field count go to ``quarantine_path`` when given.
-    Refuses to overwrite a table the job itself reads.  Returns the table as stored.
+    Refuses to overwrite a table the job itself reads.  Lines are classified once for
+    both tables.  Returns the feature table as stored.
     """
-    overwrite_table(landing.feature_rows(lines), table_path)
+    classified = landing.classified_lines(lines)
     if quarantine_path:
-        overwrite_table(landing.csv_quarantine(lines), quarantine_path)
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        overwrite_table(landing.features_of(classified), table_path)
+        if quarantine_path:
+            overwrite_table(landing.quarantined(classified), quarantine_path)
+    finally:
+        classified.unpersist()
     return lines.sparkSession.read.parquet(table_path)
 
 
@@ -268,11 +275,11 @@ def _version_mse(samples: DataFrame, targets: list, artifact_root: str | None) -
     if not targets:
         return spark.createDataFrame([], schema)
     parsed = scoring.usable_numbers(samples).persist(StorageLevel.MEMORY_AND_DISK)
-    models: dict[str, object] = {}
     rows = []
     try:
         for start in range(0, len(targets), VERSIONS_PER_PASS):
             group = targets[start:start + VERSIONS_PER_PASS]
+            models: dict[str, object] = {}  # released after the pass
             scored = parsed
             for i, (_, _, source) in enumerate(group):
                 location = scoring.artifact_path(source, artifact_root)
