@@ -4,7 +4,8 @@ A data folder holds one Parquet table per name (``<folder>/<name>.parquet``):
 the lab tables (lab_csv_lines, lab_samples, scoring_batches), the tracking
 store (experiments, runs, run_tags, run_metrics, run_params), the registry
 (model_versions), the release requests (release_files) and the corpus tables
-(documents, pages, benchmark, labels).
+(documents, pages, benchmark, labels, conversations).  Past states of the
+registry are in registry_states.
 """
 
 from __future__ import annotations
