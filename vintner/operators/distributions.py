@@ -1,7 +1,7 @@
 """Small summaries of feature distributions that can be stored, merged and compared.
 
 A summary is a KLL quantile sketch (Karnin, Lang and Liberty, 2016): a few kilobytes
-per lot and feature whatever the lot's size, off by about 0.2% of the ranks.  Summaries
+per lot and feature whatever the lot's size, off by about 0.3% of the ranks.  Summaries
 of lots add up to the summary of all lots, so rows are read once and never again.
 """
 
@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintner.operators.features import scoring_numbers
+from vintner.plans.layout import spread
 from vintner.schema import FEATURES
 from vintner.session import shared_dir
 
-SKETCH_SIZE = 1600
+SKETCH_SIZE = 1000
 #: Distributions are compared at quantiles this far apart.
-STEP = 0.005
+STEP = 0.008
 
 
 def summarise(table: DataFrame, *keys: str) -> DataFrame:
@@ -60,12 +61,12 @@ def compare(summaries: DataFrame, baseline: DataFrame) -> DataFrame:
     """
     shared_dir(baseline.sparkSession)
     baseline = baseline.checkpoint()
-    joined = summaries.join(F.broadcast(baseline.select("feature", F.col("sketch").alias("_base"))), "feature", "left")
-    some = F.col("n_values") > 0
-    distance = F.lit(None).cast("double")
+    shares = F.lit(None).cast("array<double>")
     for feature, places in _places(baseline).items():
-        shares = [F.kll_sketch_get_rank_double(s, places) for s in ("sketch", "_base")]
-        farthest = F.array_max(F.zip_with(*shares, lambda a, b: F.abs(a - b)))
-        distance = F.when(some & (F.col("feature") == feature), farthest).otherwise(distance)
+        shares = F.when((F.col("n_values") > 0) & (F.col("feature") == feature), F.kll_sketch_get_rank_double("sketch", places)).otherwise(shares)
+    base = baseline.select("feature", shares.alias("_base")).checkpoint()  # one row per feature
+    joined = spread(summaries).withColumn("_own", shares).join(F.broadcast(base), "feature", "left")
+    some = F.col("n_values") > 0
+    distance = F.array_max(F.zip_with("_own", "_base", lambda a, b: F.abs(a - b)))
     points = {n: F.when(some, F.kll_sketch_get_quantile_double("sketch", F.lit(q))) for n, q in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95))}
-    return joined.withColumns({**points, "distance": distance}).drop("_base", "sketch")
+    return joined.withColumns({**points, "distance": distance}).drop("_own", "_base", "sketch")
