@@ -5,8 +5,12 @@ words that their hash picks) are hashed into cells
 that hold a count, an xor of digests and an xor of check values.  Subtracting the
 tables of two versions cancels what they share; a cell with a single digest left
 gives it away, and taking it out of its other cells frees the next ones, until
-the whole difference is known.  A table that was too full does not empty; such
-pairs are tried again with twice the cells and other hashes.
+the whole difference is known.
+
+The fingerprint of a text is its table of ``3 * WIDTH`` cells.  It settles pairs that
+differ in a few paragraphs; tables of pairs further apart don't empty, and those
+pairs are tried again with larger ones.  A pair stands in one row and all its
+tables are arrays of that row, so comparing moves no data between tasks.
 """
 
 from __future__ import annotations
@@ -14,37 +18,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintner.session import shared_dir
+from vintner.plans.joins import bounded_broadcast
 
-#: Rounds of peeling in one plan, and plans before a table counts as too full; what is left is stored in between.
-ROUNDS, PLANS = 2, 5
-#: Cells of the short table that is a text's printed fingerprint.
-PRINTED = 12
-#: Tries before a pair's digests are compared directly.
-TRIES = 6
-PARTITION_BYTES = 16 << 20
-DIGESTS_PER_TASK = 400_000
+#: Cells per hash function in a fingerprint; each digest stands in three cells.
+WIDTH = 8
+#: Tables tried per pair. The second has room for all paragraphs of both texts, each later one twice the cells.
+TRIES = 8
+#: Rounds of peeling before a table counts as too full.
+ROUNDS = 20
+PARTITION_BYTES = 32 << 20
+#: Stretches of ids with about as many documents each, from which even ranges are cut.
+STRETCHES = 64
 
 #: Paragraphs of more characters are cut further.
 LONG = 100
 #: A word with the blanks after it; in longer runs, as in scripts without blanks, each character is one.
 WORD = r"\S{1,32}+(?:\s+|$)|\S|\s+"
 
-#: Rows with these numbers count recovered digests instead of holding a cell.
-MINE, THEIRS = -1, -2
-
-PURE = "at >= 0 and abs(n) = 1 and hash(digest, 77) = proof"
-#: A cell, and what a pure one takes out of all cells of its digest. ``source`` tells takings apart that say the same.
-TAKEN = f"""
-if({PURE}, array(
-    struct(at, n, digest, proof, 0 as source),
-    struct(pmod(hash(digest, seed), width) as at, -n as n, digest, proof, digest as source),
-    struct(width + pmod(hash(digest, seed + 1), width) as at, -n as n, digest, proof, digest as source),
-    struct(2 * width + pmod(hash(digest, seed + 2), width) as at, -n as n, digest, proof, digest as source),
-    struct(if(n = 1, {MINE}, {THEIRS}) as at, 1 as n, 0 as digest, 0 as proof, digest as source)),
-  array(struct(at, n, digest, proof, 0 as source)))
-"""
-
 
 def _pieces(paragraph: Column) -> Column:
     """A paragraph without line feeds, cut after about every eighth word if it is long; an edit moves no cut elsewhere."""
@@ -58,93 +48,104 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(pieces, lambda p: F.trim(p) != ""), lambda p: F.hash(p)))
 
 
-def printed(digests: Column) -> Column:
-    """The digests in a table of a few cells, written as ``count:xor`` in hex; equal texts print alike."""
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is worked out once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _entries(digests: str, n: str, width: str) -> str:
+    """SQL for the three cells of each of ``digests``, every one counted ``n`` times (``n`` and ``digests`` may use the digest ``d``)."""
+    cell = f"struct(int(k * {width} + pmod(hash(d, k), {width})) as at, {n} as n, d as digest, hash(d, 77) as proof)"
+    return f"flatten(transform({digests}, d -> transform(array(0, 1, 2), k -> {cell})))"
+
+
+def _table(entries: str) -> str:
+    """SQL for one entry per cell that isn't empty, by position: the sum of all ``entries`` with its position."""
+    added = "struct(c.at as at, a.n + c.n as n, a.digest ^ c.digest as digest, a.proof ^ c.proof as proof)"
+    run = "slice(s, first + 1, coalesce(get(firsts, j + 1), size(s)) - first)"
+    sums = f"transform(firsts, (first, j) -> aggregate({run}, struct(0 as at, 0 as n, 0 as digest, 0 as proof), (a, c) -> {added}))"
+    firsts = "filter(transform(s, (c, i) -> if(i = 0 or get(s, i - 1).at != c.at, i, -1)), i -> i >= 0)"
+    return _let("s", f"sort_array({entries})", _let("firsts", firsts, f"filter({sums}, c -> c.n != 0 or c.digest != 0 or c.proof != 0)"))
+
 
-    def cell(i: Column) -> Column:
-        held = F.filter(digests, lambda d: F.pmod(d, F.lit(PRINTED)) == i)
-        return F.concat(F.hex(F.size(held)), F.lit(":"), F.hex(F.aggregate(held, F.lit(0), lambda a, d: a.bitwiseXOR(d)).cast("long").bitwiseAND(0xFFFFFFFF)))
+def _peeled(table: str, width: str) -> str:
+    """SQL for what is left of a ``table`` (``cells``) and the digests found that only the first (``mine``) or the second text (``theirs``) has."""
+    # A digest and its side in one number, so that one alone in several cells is taken out once.
+    alone = "array_distinct(transform(filter(t.cells, c -> abs(c.n) = 1 and hash(c.digest, 77) = c.proof), c -> bigint(c.digest) * 2 + if(c.n = 1, 1, 0)))"
+    mine, theirs = "transform(filter(found, f -> f & 1 = 1), f -> int(shiftright(f, 1)))", "transform(filter(found, f -> f & 1 = 0), f -> int(shiftright(f, 1)))"
+    rest = _table(f"concat(t.cells, {_entries('mine', '-1', width)}, {_entries('theirs', '1', width)})")
+    taken = _let("mine", mine, _let("theirs", theirs, f"struct({rest} as cells, t.mine + size(mine) as mine, t.theirs + size(theirs) as theirs)"))
+    step = _let("found", alone, f"if(size(found) = 0, t, {taken})")
+    return f"aggregate(sequence(1, {ROUNDS}), struct({table} as cells, 0 as mine, 0 as theirs), (t, turn) -> {step})"
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PRINTED - 1)), cell), "-")
 
+def fingerprint(digests: str) -> Column:
+    """The number of digests in column ``digests`` and the cells of their table as ``position:count:digests:checks`` in hex."""
+    cell = "concat_ws(':', hex(c.at), hex(c.n), hex(c.digest & 4294967295), hex(c.proof & 4294967295))"
+    return F.expr(f"concat_ws('-', hex(size({digests})), transform({_table(_entries(digests, '1', str(WIDTH)))}, c -> {cell}))")
 
-def _signed(n: int):
-    return lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n"))
 
+def difference(mine: str, theirs: str) -> Column:
+    """How many digests only column ``mine`` (``mine``) and only column ``theirs`` (``theirs``) has; both hold distinct ones."""
+    width = f"if(attempt = 0, {WIDTH}, shiftleft((size({mine}) + size({theirs})) div 2 + {WIDTH}, int(attempt) - 1))"
+    subtracted = _table(f"concat({_entries(mine, '1', 'width')}, {_entries(theirs, '-1', 'width')})")
+    solved = _let("p", _peeled(subtracted, "width"), "if(size(p.cells) = 0, struct(p.mine as mine, p.theirs as theirs), known)")
+    tried = f"if(known.mine >= 0, known, {_let('width', f'int({width})', solved)})"
+    return F.expr(f"aggregate(sequence(0, {TRIES - 1}), struct(-1 as mine, -1 as theirs), (known, attempt) -> {tried})")
 
-def _summed(cells: DataFrame, table: list[str]) -> DataFrame:
-    """One row per cell that isn't empty."""
-    sums = [F.sum("n").cast("int").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("proof").alias("proof")]
-    return cells.groupBy(*table, "at").agg(*sums).where("n != 0 or digest != 0 or proof != 0")
+
+def likeness(mine: str, theirs: str, apart: str) -> Column:
+    """Shared paragraphs among all of two texts, from their ``difference``; two texts without any are alike."""
+    both, every = F.size(mine) - F.col(f"{apart}.mine"), F.size(theirs) + F.col(f"{apart}.mine")
+    return F.when(every == 0, F.lit(1.0)).otherwise(both / every)
 
 
-def differences(pairs: DataFrame) -> DataFrame:
-    """How many paragraphs only one side of each pair has: ``pair``, ``only_mine``, ``only_theirs``.
+def _ranges(docs: DataFrame) -> tuple[Column, int]:
+    """The range that a row (``doc_id``, ``order``) belongs to, rising with both, and about how many ranges there are.
 
-    ``pairs`` holds a unique ``pair`` and the distinct digests ``mine`` and ``theirs``.
-    Pairs without any difference may be missing from the result.
+    Ids are cut where documents lie, so gaps and outliers don't matter.  Rows that
+    share one id, or have none, are cut by ``order``, a hash.
     """
-    shared_dir(pairs.sparkSession)
-    solved, left = None, pairs.select("pair", "mine", "theirs").where("mine != theirs")
-    held = left.agg(F.sum(F.size("mine") + F.size("theirs"))).first()[0] or 0
-    parts = max(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), held // DIGESTS_PER_TASK + 1)
-    for attempt in range(TRIES):
-        # Rows of one pair stay in one task from here on: every grouping below is within a pair.
-        width = F.ceil((F.size("mine") + F.size("theirs")) * 0.6 * 2**attempt).cast("int") + 2
-        signed = F.concat(F.transform("mine", _signed(1)), F.transform("theirs", _signed(-1)))
-        cells = (
-            left.repartition(parts, "pair")
-            .select("pair", width.alias("width"), F.lit(3 * attempt + 1).alias("seed"), F.explode(signed).alias("k"))
-            .select("pair", "width", "seed", "k.*", F.expr("hash(k.digest, 77)").alias("proof"))
-            .withColumn("at", F.explode(F.array(*[F.expr(f"{i} * width + pmod(hash(digest, seed + {i}), width)") for i in range(3)])))
-        )
-        table = ["pair", "width", "seed"]
-        cells = _summed(cells, table)
-        for _ in range(PLANS):
-            for _ in range(ROUNDS):
-                taken = cells.select(*table, F.explode(F.expr(TAKEN)).alias("c")).select(*table, "c.*")
-                # A digest alone in two cells is still taken out once.
-                cells = _summed(taken.groupBy(*table, "at", "source").agg(*[F.max(c).alias(c) for c in ("n", "digest", "proof")]), table)
-            cells = cells.checkpoint()
-            if cells.where(PURE).isEmpty():
-                break
-            cells = cells.repartition(parts, "pair")
-        peeled = (
-            cells.groupBy("pair")
-            .agg(
-                F.sum(F.when(F.col("at") == MINE, F.col("n")).otherwise(0)).alias("only_mine"),
-                F.sum(F.when(F.col("at") == THEIRS, F.col("n")).otherwise(0)).alias("only_theirs"),
-                F.count_if(F.col("at") >= 0).alias("stuck"),
-            )
-            .checkpoint()
-        )
-        done = peeled.where("stuck = 0").select("pair", "only_mine", "only_theirs")
-        solved = done if solved is None else solved.union(done)
-        left = left.join(peeled.where("stuck > 0").select("pair"), "pair", "left_semi").checkpoint()
-        if left.isEmpty():
-            return solved
-    direct = left.select("pair", F.size(F.array_except("mine", "theirs")).cast("long"), F.size(F.array_except("theirs", "mine")).cast("long"))
-    return solved.union(direct)
+    places = [i / STRETCHES for i in range(STRETCHES + 1)]
+    known, rows, held = docs.agg(F.percentile_approx("doc_id", places, 10_000), F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (held or 0) // PARTITION_BYTES + 1)
+    each = -(-parts // STRETCHES)
+    starts = sorted(set(known or [0]))
+    stretches = []
+    for low, after in zip(starts, [*starts[1:], None], strict=True):
+        if (known or []).count(low) > 1:  # an id that fills whole stretches
+            stretches.append((low, 0, each * known.count(low)))
+            low += 1
+        if after is None or low < after:
+            stretches.append((low, (after or low + 1) - low, each))
+    listed, base = [], 0
+    for low, span, pieces in stretches:
+        listed.append(f"struct({low}L as low, {span}L as span, {pieces} as pieces, {base}L as base)")
+        base += pieces
+    # The hash's place among all hashes, from 0 to below 1.
+    spread = "(shiftright(order, 11) / 9007199254740992D + 0.5D)"
+    within = f"if(s.span = 0, {spread}, least(double(doc_id - s.low) / s.span, 0.999999D))"
+    stretch = f"coalesce(element_at(filter(array({', '.join(listed)}), s -> s.low <= doc_id), -1), {listed[0]})"
+    found = _let("s", stretch, f"s.base + bigint(floor(greatest({within}, 0D) * s.pieces))")
+    return F.expr(f"if(doc_id is null, {base} + bigint(floor({spread} * {parts})), {found})"), parts
 
 
 def with_successor(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``, ``digests``) with ``next_text`` and ``next_digests`` of the row after it by ``doc_id``.
 
-    The last row's successor is the first.  Ids are cut into even ranges, one per
-    task, and the first row of each range is also sent to the range before it, so
-    texts move once.  Rows without an id come last; equal ids are ordered by text.
+    The last row's successor is the first.  Ids are cut into ranges of about equal
+    numbers of documents, and the first row of each range is also sent to the range
+    before it, so texts move once.  Rows without an id come last; equal ids are ordered by a hash of the text.
     """
-    spark = docs.sparkSession
-    span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.sum(F.octet_length("text"))).first()
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (span[2] or 0) // PARTITION_BYTES + 1)
-    low, width = span[0] or 0, ((span[1] or 0) - (span[0] or 0)) // parts + 1
-    ranged = docs.withColumn("range", F.coalesce(F.expr(f"(doc_id - {low}) div {width}"), F.lit(parts))).withColumn("order", F.xxhash64("text"))
+    docs = docs.withColumn("order", F.xxhash64("text"))
+    part, parts = _ranges(docs)
+    ranged = docs.withColumn("range", part)
     least = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("i"), "order")
     # One small row per range; its window runs over ranges, not documents.
-    firsts = ranged.groupBy("range").agg(F.min(least).alias("first"))
+    firsts = docs.select("doc_id", "order").withColumn("range", part).groupBy("range").agg(F.min(least).alias("first"))
     ring = Window.orderBy("range")
     firsts = firsts.withColumn("guest", F.coalesce(F.lag("range").over(ring), F.max("range").over(Window.partitionBy())))
-    sent = ranged.join(F.broadcast(firsts), "range").withColumn("is_first", least == F.col("first"))
+    sent = ranged.join(bounded_broadcast(firsts), "range").withColumn("is_first", least == F.col("first"))
     sent = sent.withColumn(
         "to", F.explode(F.expr("if(is_first, array(struct(range as part, 0 as guest), struct(guest as part, 1 as guest)), array(struct(range as part, 0 as guest)))"))
     ).select("to.part", F.col("to.guest").alias("guest"), "order", "doc_id", "text", "digests")
@@ -157,13 +158,6 @@ def with_successor(docs: DataFrame) -> DataFrame:
     )
 
 
-def likeness(mine: str, theirs: str, only_mine: str, only_theirs: str) -> Column:
-    """Shared paragraphs among all of two texts; two texts without any are alike."""
-    both = F.col(mine) - F.col(only_mine)
-    every = F.col(theirs) + F.col(only_mine)
-    return F.when(every == 0, F.lit(1.0)).otherwise(both / every)
-
-
 def compare_edits(docs: DataFrame) -> DataFrame:
     """Each document's fingerprint beside that of an edited version and its likeness to that and to the next document.
 
@@ -172,7 +166,6 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     ``edited_fingerprint``, ``near_edited`` and ``near_next``.  A null text counts as
     empty; repeated rows follow one another and each get their row.
     """
-    shared_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
@@ -182,21 +175,11 @@ def compare_edits(docs: DataFrame) -> DataFrame:
         .select(
             "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
             "digests", "next_digests", paragraph_digests(F.col("edited")).alias("edited_digests"),
-            F.monotonically_increasing_id().alias("row"),
         )
-        .checkpoint()
-    )
-    both = F.array(F.struct(F.lit(0).alias("side"), F.col("edited_digests").alias("theirs")), F.struct(F.lit(1).alias("side"), F.col("next_digests").alias("theirs")))
-    pairs = rows.select("row", F.col("digests").alias("mine"), F.explode(both).alias("p"))
-    apart = differences(pairs.select((F.col("row") * 2 + F.col("p.side")).alias("pair"), "mine", "p.theirs"))
-    apart = apart.groupBy(F.expr("pair div 2").alias("row")).agg(
-        *[F.max(F.when(F.expr("pair % 2") == side, F.col(c))).alias(f"{c}_{side}") for side in (0, 1) for c in ("only_mine", "only_theirs")]
+        .withColumns({"to_edited": difference("digests", "edited_digests"), "to_next": difference("digests", "next_digests")})
     )
-    sized = rows.withColumns({"n0": F.size("digests"), "n1": F.size("edited_digests"), "n2": F.size("next_digests")})
-    # Pairs without any difference left no cells at all.
-    joined = sized.join(apart, "row", "left").fillna(0, ["only_mine_0", "only_theirs_0", "only_mine_1", "only_theirs_1"])
-    return joined.select(
-        "doc_id", "n_chars", "edited_sha256", printed(F.col("digests")).alias("fingerprint"), printed(F.col("edited_digests")).alias("edited_fingerprint"),
-        likeness("n0", "n1", "only_mine_0", "only_theirs_0").alias("near_edited"),
-        likeness("n0", "n2", "only_mine_1", "only_theirs_1").alias("near_next"),
+    return rows.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint("digests").alias("fingerprint"), fingerprint("edited_digests").alias("edited_fingerprint"),
+        likeness("digests", "edited_digests", "to_edited").alias("near_edited"),
+        likeness("digests", "next_digests", "to_next").alias("near_next"),
     )
