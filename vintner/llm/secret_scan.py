@@ -21,7 +21,10 @@ KNOWN_FORMS = [
     ("access", r"AKIA[A-Z0-9]{16,}", 20),
     ("hex", r"[0-9a-f]{24,}", 24),
 ]
-TOKEN = r"(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+={0,2}"
+#: Runs are taken whole and looked into afterwards, so that a long run is read a fixed number of times.
+TOKEN = r"[A-Za-z0-9+/_-]{20,}+={0,2}"
+#: Matches whose positions are added up at once.
+BLOCK = 256
 DIGITS, UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 #: Symbols of each encoding in their order. A token belongs to the first one that has all its symbols, so smaller ones come first.
@@ -56,9 +59,17 @@ def match_spans(text: Column, pattern: str, group: int, least: int) -> Column:
         found = F.when(F.length(m["part"]) >= least, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(empty)
         return F.struct(end.alias("at"), F.concat(done["spans"], found).alias("spans"))
 
+    def block(matches: Column, done: Column, first: Column) -> Column:
+        """The spans so far and those of the next matches; adding to a short list first keeps texts with many matches cheap."""
+        more = F.aggregate(F.slice(matches, first, BLOCK), F.struct(done["at"].alias("at"), empty.alias("spans")), step)
+        return F.element_at(F.transform(F.array(more), lambda m: F.struct(m["at"].alias("at"), F.concat(done["spans"], m["spans"]).alias("spans"))), 1)
+
     start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    spans_of = F.transform(
+        F.array(steps), lambda m: F.aggregate(F.sequence(F.lit(1), F.size(m), F.lit(BLOCK)), start, lambda done, first: block(m, done, first), lambda done: done["spans"])
+    )
     # Most texts hold no match; for them one search is all that runs.
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda done: done["spans"])).otherwise(empty)
+    return F.when(text.rlike(pattern), F.element_at(spans_of, 1)).otherwise(empty)
 
 
 def _tail(z: Column) -> Column:
@@ -156,10 +167,14 @@ def secrets(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("_text"))
     found = {k: match_spans(F.col("text"), pattern, int("(" in pattern and kind == "assign"), least) for k, (kind, pattern, least) in enumerate(KNOWN_FORMS)}
     spans = F.concat(*[_of_kind(s, k) for k, s in found.items()])
+    runs = F.transform(
+        match_spans(F.col("text"), TOKEN, 0, 20),
+        lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.substring("text", x["start"] + 1, x["end"] - x["start"]).alias("token")),
+    )
     # Positions are all that is kept of a text, and they are stored once for both uses below.
     located = keyed.select(
         "doc_id", "_text", spans.alias("base"),
-        F.transform(match_spans(F.col("text"), TOKEN, 0, 20), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.substring("text", x["start"] + 1, x["end"] - x["start"]).alias("token"))).alias("tokens"),
+        F.filter(runs, lambda x: x["token"].rlike("[0-9]") & x["token"].rlike("[A-Za-z]")).alias("tokens"),
     ).checkpoint()
     tokens = located.where("size(tokens) > 0").select("doc_id", "_text", "base", F.explode("tokens").alias("t")).where(
         ~F.exists("base", lambda b: (b["start"] < F.col("t.end")) & (F.col("t.start") < b["end"]))
