@@ -59,9 +59,9 @@ def _sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def gram_profiles(docs: DataFrame, n: int, threshold_pct: int) -> DataFrame:
-    """Per document: ``doc_id``, the set's size and id (null when empty), its prefix keys and its histogram."""
+    """Per document: ``doc_id``, a hash of its text, the set's size and id (null when empty), its prefix keys and its histogram."""
     weights = docs.sparkSession.sparkContext.broadcast(corpus_frequencies(docs, n, SPACED))
-    schema = "doc_id long, n_shingles long, set_id long, prefix array<long>, histogram binary"
+    schema = "doc_id long, text_hash long, n_shingles long, set_id long, prefix array<long>, histogram binary"
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = weights.value
@@ -82,15 +82,16 @@ def gram_profiles(docs: DataFrame, n: int, threshold_pct: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).cast(pa.int64()),
+                    batch.column(2),
                     pa.array(sizes, pa.int64()),
                     pa.array(ids, pa.int64()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                     pa.array(histograms, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "prefix", "histogram"],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "prefix", "histogram"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(profile, schema)
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(profile, schema)
 
 
 def _nearest(sets: np.ndarray, apart: np.ndarray) -> np.ndarray:
@@ -165,11 +166,23 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
     )
 
 
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """``set_id``, ``place`` and ``gram`` of all prefix grams that several sets hold, with the gram's number of sets (``n_sets``).
+
+    Most prefix grams are held by one set.  They are sorted out once and the rest is stored.
+    """
+    postings = sets.select("set_id", F.posexplode("prefix").alias("place", "gram"))
+    several = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets")).where("n_sets > 1")
+    shared, folder = postings.join(several, "gram"), new_work_dir(sets.sparkSession, "gram-postings")
+    shared.write.parquet(folder)
+    return sets.sparkSession.read.schema(shared.schema).parquet(folder)
+
+
 def _nearest_hubs(postings: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
     """One pair (``a``, ``b``) per set: itself and the likeliest of its grams' hubs, if any passes the length and histogram bounds."""
     # Fewest rarer grams first; the id settles ties alike for all grams.
     rank = F.col("place").cast("long") * (1 << 31) + F.col("set_id").bitwiseAND((1 << 31) - 1)
-    hubs = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets"), F.min_by("set_id", rank).alias("hub")).where("n_sets > 1")
+    hubs = postings.groupBy("gram").agg(F.min_by("set_id", rank).alias("hub"))
     met = postings.join(hubs, "gram").where("set_id != hub").select("set_id", "hub").distinct()
     both = met.join(sets.select("set_id", "n", "histogram"), "set_id").join(
         sets.select(F.col("set_id").alias("hub"), F.col("n").alias("hub_n"), F.col("histogram").alias("hub_histogram")), "hub"
@@ -195,10 +208,10 @@ def _nearest_hubs(postings: DataFrame, sets: DataFrame, threshold_pct: int) -> D
 def _block_units(postings: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """The sets of every gram that several components share, in pairs of blocks (``unit``), with all that the bounds need."""
     placed = postings.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    shared = placed.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets"), F.min("root").alias("_low"), F.max("root").alias("_high"))
+    shared = placed.groupBy("gram").agg(F.first("n_sets").alias("n_sets"), F.min("root").alias("_low"), F.max("root").alias("_high"))
     shared = shared.where("_low != _high").select("gram", F.ceil(F.col("n_sets") / BLOCK).cast("int").alias("blocks"))
     members = (
-        placed.join(shared, "gram")
+        placed.drop("n_sets").join(shared, "gram")
         .withColumn("mine", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
@@ -213,12 +226,15 @@ def _block_units(postings: DataFrame, sets: DataFrame, roots: DataFrame) -> Data
     return members.join(sets.select("set_id", "n", "histogram"), "set_id")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, threshold_pct: int) -> DataFrame:
-    """Those of ``pairs`` whose whole gram sets are similar."""
-    spark = docs.sparkSession
-    asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    named = asked.join(sets.select("set_id", F.col("doc_id").alias("holder")), "set_id").checkpoint()
-    folder = new_work_dir(spark, "gram-sets")
+def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, threshold_pct: int, folder: str, first: bool) -> DataFrame:
+    """Those of ``pairs`` whose whole gram sets are similar.
+
+    ``folder`` keeps the gram sets between calls, so each is made once; the ``first`` call finds it empty.
+    """
+    spark, schema = docs.sparkSession, "set_id long, grams array<long>"
+    asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().checkpoint()
+    missing = asked if first else asked.join(spark.read.schema(schema).parquet(folder).select("set_id"), "set_id", "left_anti")
+    named = missing.join(sets.select("set_id", F.col("doc_id").alias("holder")), "set_id").checkpoint()
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,13 +247,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, thresh
                     [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["set_id", "grams"]
                 )
 
-    (
-        docs.join(bounded_broadcast(named), F.col("doc_id").eqNullSafe(F.col("holder")))
-        .select("set_id", "text")
-        .mapInArrow(grams, "set_id long, grams array<long>")
-        .write.parquet(folder)
-    )
-    stored = spark.read.schema("set_id long, grams array<long>").parquet(folder)
+    if first or not named.isEmpty():
+        holders = docs.join(bounded_broadcast(named), F.col("doc_id").eqNullSafe(F.col("holder")))
+        holders.select("set_id", "text").mapInArrow(grams, schema).write.mode("append").parquet(folder)
+    stored = spark.read.schema(schema).parquet(folder).join(bounded_broadcast(asked), "set_id", "left_semi")
     left = stored.select(F.col("set_id").alias("a"), F.col("grams").alias("ga"))
     right = stored.select(F.col("set_id").alias("b"), F.col("grams").alias("gb"))
     shared = F.size(F.array_intersect("ga", "gb"))
@@ -258,9 +271,10 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
     copied = copied.select(F.col("set_id").alias("_copied"), "_first").checkpoint()
     sets = filled.join(bounded_broadcast(copied), F.col("set_id") == F.col("_copied"), "left").where("_first is null or doc_id = _first")
     sets = sets.select("set_id", "doc_id", F.col("n_shingles").alias("n"), "prefix", "histogram")
-    postings = sets.select("set_id", F.posexplode("prefix").alias("place", "gram"))
+    postings = _shared_postings(sets)
 
-    links = _verified(_nearest_hubs(postings, sets, threshold_pct).checkpoint(), docs, sets, n, threshold_pct)
+    tested, gram_sets = _nearest_hubs(postings, sets, threshold_pct).checkpoint(), new_work_dir(spark, "gram-sets")
+    links = _verified(tested, docs, sets, n, threshold_pct, gram_sets, first=True)
     roots = connected_components(links)
     # As a table: its columns pack a set's repeated values, which a checkpoint would write out each time.
     units_dir = new_work_dir(spark, "gram-units")
@@ -268,28 +282,19 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
     found.write.parquet(units_dir)
     units = spark.read.schema(found.schema).parquet(units_dir)
     for nearest in (True, False):
-        pairs = _likely_pairs(units, threshold_pct, nearest).checkpoint()
+        pairs = _likely_pairs(units, threshold_pct, nearest).join(tested, ["a", "b"], "left_anti").checkpoint()
         if pairs.isEmpty():
-            break
-        links = links.union(_verified(pairs, docs, sets, n, threshold_pct))
+            continue
+        tested = tested.union(pairs)
+        links = links.union(_verified(pairs, docs, sets, n, threshold_pct, gram_sets, first=False))
         roots = connected_components(links)
         merged = roots.withColumnRenamed("node", "set_id").withColumnRenamed("root", "_root")
         units = units.join(merged, "set_id", "left").withColumn("root", F.coalesce("_root", "root")).drop("_root")
     return roots.withColumnRenamed("node", "set_id")
 
 
-def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold_pct: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
-
-    Words are runs of non-blank characters with A-Z lower-cased; a document's set
-    holds its distinct ``n``-word shingles, or its whole word sequence when it has
-    fewer words.  Two documents link when their sets' Jaccard similarity is at
-    least ``threshold_pct`` percent; ``component_id`` is the least ``doc_id``
-    reachable by links.  A null, empty or blank text has an empty set, links with
-    nothing and stands alone.  Repeated rows each get their row; a null
-    ``doc_id`` takes part, and its group is named by the least id that is known.
-    Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, n: int, threshold_pct: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``root`` (null for an empty set) and ``component_id`` of every row."""
     spark = docs.sparkSession
     shared_dir(spark)
     docs = docs.select("doc_id", "text")
@@ -301,17 +306,42 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold_pct: int = 80)
     ids = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     grouped = ids.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = grouped.join(names, "root").select("set_id", "component_id")
-    return profiles.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    named = grouped.join(names, "root").select("set_id", "root", "component_id")
+    return profiles.select("doc_id", "text_hash", "n_shingles", "set_id").join(named, "set_id", "left").select(
+        "doc_id", "text_hash", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold_pct: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+
+    Words are runs of non-blank characters with A-Z lower-cased; a document's set
+    holds its distinct ``n``-word shingles, or its whole word sequence when it has
+    fewer words.  Two documents link when their sets' Jaccard similarity is at
+    least ``threshold_pct`` percent; ``component_id`` is the least ``doc_id``
+    reachable by links.  A null, empty or blank text has an empty set, links with
+    nothing and stands alone.  Repeated rows each get their row; a null
+    ``doc_id`` takes part, and its group is named by the least id that is known.
+    Other columns are ignored.
+    """
+    return _grouped(docs, n, threshold_pct).select("doc_id", "n_shingles", "component_id")
+
+
 def one_per_group(docs: DataFrame, n: int = 5, threshold_pct: int = 80) -> DataFrame:
-    """``docs`` without near duplicates: of each group the row with the least ``doc_id`` stays.
+    """``docs`` without near duplicates: of each group one row with the least ``doc_id`` stays.
 
-    Documents without words are no duplicates of each other and stay; so do rows without a ``doc_id``.
+    Rows without an id stay only where no other of their group has one.  Rows are told
+    apart by id and text, so texts that share an id are judged each on its own;
+    of rows equal in both, one stays.  Documents without words are no duplicates and all stay.
     """
-    groups = near_duplicate_groups(docs, n, threshold_pct)
-    surplus = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_surplus")).distinct()
-    return docs.join(surplus, docs.doc_id == surplus._surplus, "left_anti")
+    id_last = F.coalesce("doc_id", F.lit(2**63 - 1))
+    rows = _grouped(docs, n, threshold_pct).where("root is not null").select("root", id_last.alias("_id"), F.col("text_hash").alias("_hash"))
+    rows = rows.groupBy("root", "_id", "_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    kept = rows.groupBy("root").agg(F.min(F.struct("_id", "_hash")).alias("_kept"), F.sum("_rows").alias("_all")).where("_all > 1")
+    marked = rows.join(kept, "root").withColumn("_stays", F.struct("_id", "_hash") == F.col("_kept")).where("not _stays or _rows > 1")
+    marked = bounded_broadcast(marked.select("_id", "_hash", "_stays").checkpoint())
+    keyed = docs.withColumns({"_row_id": id_last, "_row_hash": F.xxhash64("text")})
+    same = (F.col("_row_id") == F.col("_id")) & (F.col("_row_hash") == F.col("_hash"))
+    single = keyed.join(marked, same, "left_anti")
+    repeated = keyed.join(marked.where("_stays"), same, "left_semi").dropDuplicates(["_row_id", "_row_hash"])
+    return single.union(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
