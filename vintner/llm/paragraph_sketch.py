@@ -61,9 +61,10 @@ def _entries(digests: str, n: str, width: str) -> str:
 
 def _table(entries: str) -> str:
     """SQL for one entry per cell that isn't empty, by position: the sum of all ``entries`` with its position."""
-    added = "struct(c.at as at, a.n + c.n as n, a.digest ^ c.digest as digest, a.proof ^ c.proof as proof)"
-    run = "slice(s, first + 1, coalesce(get(firsts, j + 1), size(s)) - first)"
-    sums = f"transform(firsts, (first, j) -> aggregate({run}, struct(0 as at, 0 as n, 0 as digest, 0 as proof), (a, c) -> {added}))"
+    added = "struct(get(s, i).at as at, a.n + get(s, i).n as n, a.digest ^ get(s, i).digest as digest, a.proof ^ get(s, i).proof as proof)"
+    # Positions, not a slice: each slice would copy the whole array first.
+    run = "sequence(first, coalesce(get(firsts, j + 1), size(s)) - 1)"
+    sums = f"transform(firsts, (first, j) -> aggregate({run}, struct(0 as at, 0 as n, 0 as digest, 0 as proof), (a, i) -> {added}))"
     firsts = "filter(transform(s, (c, i) -> if(i = 0 or get(s, i - 1).at != c.at, i, -1)), i -> i >= 0)"
     return _let("s", f"sort_array({entries})", _let("firsts", firsts, f"filter({sums}, c -> c.n != 0 or c.digest != 0 or c.proof != 0)"))
 
