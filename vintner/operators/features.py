@@ -58,8 +58,8 @@ def build_feature_table(df: DataFrame) -> DataFrame:
     return derive_sum_feature(normalize_column_names(df))
 
 
-def sample_numbers(df: DataFrame) -> DataFrame:
-    """Labelled samples with every feature and the label as doubles, and a ``usable`` flag.
+def sample_numbers(df: DataFrame, key: str = SAMPLE_KEY) -> DataFrame:
+    """Labelled samples with ``key``, every feature and the label as doubles, and a ``usable`` flag.
 
     Usable rows have all eleven measurements and the grade as valid
     numbers; total acidity is derived from the parsed acidities.
@@ -72,7 +72,7 @@ def sample_numbers(df: DataFrame) -> DataFrame:
         usable = usable & is_number(m)
     usable = usable & is_number(LABEL)
     return df.select(
-        SAMPLE_KEY,
+        key,
         *[nums[m].alias(m) for m in MEASUREMENTS],
         total.alias(TOTAL_ACIDITY),
         label.alias("label"),

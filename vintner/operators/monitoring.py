@@ -6,15 +6,21 @@ lot's rows fall outside the training range.  The training statistics are
 one aggregate row (four numbers per feature), read once on the driver and
 applied as literals; the per-lot pass is a single grouped aggregate with
 partial aggregation, so a hot lot is summed in pieces.
+
+Labelled exports also show the served model's error, file by file.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintner.functions import metrics as M
 from vintner.functions.numbers import is_number, to_number
-from vintner.operators.features import usable_samples
+from vintner.operators.features import normalized_name, sample_numbers, usable_samples
+from vintner.operators.landing import parsed_rows
+from vintner.operators.scoring import predict_numbers
 from vintner.schema import FEATURES, MEASUREMENTS, TOTAL_ACIDITY
 
 
@@ -54,3 +60,20 @@ def feature_drift_by_lot(scoring: DataFrame, samples: DataFrame) -> DataFrame:
             F.when(F.col(f"n{i}") > 0, F.col(f"o{i}") / F.col(f"n{i}")).alias("share_outside"),
         ))
     return per_lot.select("lot_code", F.inline(F.array(*entries)))
+
+
+def error_by_file(lines: DataFrame, model: PipelineModel) -> DataFrame:
+    """Per landed export file: its rows, how many can be scored, mean grade and prediction, and the model's ``mse`` and ``mae``.
+
+    Blank lines and those of wrong width are no rows.  A file without a header has no
+    rows; one that lacks a needed column has none to score, and null means and errors.
+    """
+    parsed = parsed_rows(lines)
+    numbers = sample_numbers(parsed.toDF(*[normalized_name(c) for c in parsed.columns]), key="file_name")
+    scored = predict_numbers(numbers, model, [F.col(f) for f in FEATURES], "prediction")
+    grade, guess = (F.when(F.col("usable"), F.col(c)) for c in ("label", "prediction"))
+    per_file = scored.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(grade).alias("n_scored"), F.avg(grade).alias("mean_grade"), F.avg(guess).alias("mean_prediction"),
+        M.mse(grade, guess).alias("mse"), M.mae(grade, guess).alias("mae"),
+    )
+    return lines.select("file_name").distinct().join(per_file, "file_name", "left").fillna(0, ["n_rows", "n_scored"])

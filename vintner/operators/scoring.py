@@ -87,12 +87,14 @@ def score_as_of(
     rows = rows.select("*", usable.alias("_usable"), *[F.coalesce(x, F.lit(0.0)).alias(input_name(f)) for f, x in zip(FEATURES, inputs)])
     rows = rows.withColumn("_best", F.lit(None).cast("double"))
     for i, (place, versions) in enumerate(places.items()):
-        *prepare, forest = load_model(place).stages
-        for stage in prepare if i == 0 else ():  # the models share their inputs
-            rows = stage.transform(rows)
+        assembler, *forests = load_model(place).stages
+        if i == 0:  # the models share their inputs
+            rows = assembler.transform(rows)
         # Taken up at once, the forest is only evaluated inside the condition.
         own = F.col("_usable") & F.col("_version").isin(versions)
-        rows = forest.transform(rows).withColumn("_best", F.when(own, F.col("prediction")).otherwise(F.col("_best"))).drop("prediction")
+        for forest in forests:
+            rows = forest.transform(rows)
+        rows = rows.withColumn("_best", F.when(own, F.col("prediction")).otherwise(F.col("_best"))).drop("prediction")
     return rows.withColumns({"model_version": F.col("_version").cast("string"), "prediction": F.col("_best")}).drop(
         "_version", "_usable", "_best", VECTOR_COL, *[input_name(f) for f in FEATURES]
     )

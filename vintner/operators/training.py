@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -54,9 +55,19 @@ def input_name(feature: str) -> str:
     return f"{INPUT_PREFIX}{feature}"
 
 
-def model_inputs(df: DataFrame) -> DataFrame:
+def model_inputs(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Adds the prefixed double input columns from the feature columns of the same name."""
-    return df.select("*", *[F.col(f).cast("double").alias(input_name(f)) for f in FEATURES])
+    return df.select("*", *[F.col(f).cast("double").alias(input_name(f)) for f in features])
+
+
+def laid_out(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` placed by a hash of its rows' contents in sorted partitions, one for every ``ROWS_PER_PARTITION`` rows.
+
+    The bootstrap draws rows by partition and position, so the same rows and seed
+    give the same forest on any machine.
+    """
+    count = partitions or max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
+    return df.repartition(count, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def _megabytes(text: str) -> int:
@@ -84,13 +95,16 @@ def split_stats_budget_mb(spark: SparkSession) -> int:
 
 def forest_pipeline(
     num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED, stats_budget_mb: int = 256,
-    bootstrap: bool = True,
+    bootstrap: bool = True, features: Sequence[str] = FEATURES, label: str = "label",
 ) -> Pipeline:
-    """An assembler bound to the feature names, then a regression forest (bootstrapped by default)."""
-    assembler = VectorAssembler(inputCols=[input_name(f) for f in FEATURES], outputCol=VECTOR_COL)
+    """An assembler bound to the feature names, then a regression forest (bootstrapped by default).
+
+    Both keep their names of features and label when the model is saved.
+    """
+    assembler = VectorAssembler(inputCols=[input_name(f) for f in features], outputCol=VECTOR_COL)
     forest = RandomForestRegressor(
         featuresCol=VECTOR_COL,
-        labelCol="label",
+        labelCol=label,
         predictionCol="prediction",
         numTrees=int(num_trees),
         minInstancesPerNode=int(min_leaf_size),
@@ -132,13 +146,9 @@ def training_split(
 
     The parsed rows are persisted once (memory, spilling to disk) because
     every trial reads them; the train and test sides are filters over that
-    copy.  The bootstrap draws rows by partition and position, so rows are laid
-    out by a hash of their contents in sorted partitions, one for every
-    ``ROWS_PER_PARTITION`` rows unless ``partitions`` is given: the same rows and
-    seed give the same forest on any machine.
+    copy, whose layout (see ``laid_out``) makes forests reproducible.
     """
-    count = partitions or max(1, math.ceil(samples.count() / ROWS_PER_PARTITION))
-    raw = samples.repartition(count, *samples.columns).sortWithinPartitions(*samples.columns)
+    raw = laid_out(samples, partitions)
     cols = [SAMPLE_KEY, "label", *[input_name(f) for f in FEATURES]]
     # Parse every cell once: the usable flag is kept as a column of the
     # persisted copy and filtered there, rather than re-parsed in a filter.
@@ -157,11 +167,11 @@ def training_split(
 
 def fit_random_forest(
     train: DataFrame, num_trees: int, min_leaf_size: int, max_depth: int, seed: int = DEFAULT_SEED,
-    bootstrap: bool = True,
+    bootstrap: bool = True, features: Sequence[str] = FEATURES, label: str = "label",
 ) -> PipelineModel:
-    """A fitted forest pipeline.  ``train`` needs the prefixed inputs and ``label``."""
+    """A fitted forest pipeline.  ``train`` needs the prefixed inputs of ``features`` and the column ``label``."""
     budget = split_stats_budget_mb(train.sparkSession)
-    return forest_pipeline(num_trees, min_leaf_size, max_depth, seed, budget, bootstrap).fit(train)
+    return forest_pipeline(num_trees, min_leaf_size, max_depth, seed, budget, bootstrap, features, label).fit(train)
 
 
 def holdout_metrics(model: PipelineModel, test: DataFrame) -> dict:

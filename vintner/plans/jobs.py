@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintner.functions import metrics as M
-from vintner.operators import distributions, landing, registry, scoring, tracking, training
+from vintner.operators import distributions, halving, landing, leaves, monitoring, registry, scoring, tracking, training
 from vintner.operators.features import build_feature_table, usable_samples
 from vintner.schema import STAGE_NONE, STAGE_STAGING, TAG_PARENT_RUN
 from vintner.session import new_work_dir
@@ -172,6 +172,19 @@ def training_job(
     return TrainingOutcome(out, version, run_name, search_id, registry_path, best_run)
 
 
+def halving_search_job(samples: DataFrame, model_path: str, n_trials: int = training.DEFAULT_TRIALS) -> DataFrame:
+    """Searches settings by successive halving and saves the model kept to the end at ``model_path``; one row per round and trial."""
+    spark = samples.sparkSession
+    settings = [r.asDict() for r in training.draw_settings(spark, n_trials).collect()]
+    split = training.training_split(samples)
+    try:
+        found = halving.halving_search(split, settings)
+    finally:
+        split.unpersist()
+    found.winner.write().save(model_path)
+    return found.to_df(spark)
+
+
 class SearchNameTaken(ValueError):
     """Raised when an experiment already has a search of the name a new one asks for."""
 
@@ -241,8 +254,43 @@ def inference_job(
     return table.sparkSession.read.parquet(output_path)
 
 
+def interval_scoring_job(
+    table: DataFrame, samples: DataFrame, model_versions: DataFrame, model_name: str,
+    artifact_root: str | None, output_path: str, level: float = 0.9,
+) -> tuple[DataFrame, float | None]:
+    """Scores every row with the latest Production version and a range around each grade, replacing the prediction table.
+
+    ``samples`` are those the model was trained on.  Also returns the share of their holdout grades that lie within their range.
+    """
+    row = registry.serving_version(model_versions, model_name)
+    model = scoring.load_model(row["source"], artifact_root)
+    split = training.training_split(samples)
+    try:
+        shares = leaves.grade_shares(split.train, model)
+        within = leaves.share_within(split, model, shares, level)
+    finally:
+        split.unpersist()
+    scored = leaves.score_with_ranges(table, model, shares, level).withColumn("model_version", F.lit(str(row["version"])))
+    return write_table(scored, output_path), within
+
+
+def explained_scoring_job(table: DataFrame, model_versions: DataFrame, model_name: str, artifact_root: str | None) -> DataFrame:
+    """Every row scored with the latest Production version, and how far each feature moved its prediction."""
+    row = registry.serving_version(model_versions, model_name)
+    place = scoring.artifact_path(row["source"], artifact_root)
+    scored = leaves.score_with_reasons(table, scoring.load_model(place), place)
+    return scored.withColumn("model_version", F.lit(str(row["version"])))
+
+
 # --- monitoring -----------------------------------------------------------------------------
 
+def production_monitoring_job(lines: DataFrame, model_versions: DataFrame, model_name: str, artifact_root: str | None) -> DataFrame:
+    """The latest Production version's error on every landed export file."""
+    row = registry.serving_version(model_versions, model_name)
+    errors = monitoring.error_by_file(lines, scoring.load_model(row["source"], artifact_root))
+    return errors.withColumn("model_version", F.lit(str(row["version"])))
+
+
 def distribution_drift_job(batches: DataFrame, samples: DataFrame, summary_path: str) -> DataFrame:
     """Stores a summary of every lot's features and compares lots, and all lots together, with the labelled samples.
 

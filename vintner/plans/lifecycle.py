@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.operators import features, registry, tracking, training
+from vintner.operators import features, registry, repair, tracking, training, unseen
 from vintner.plans import jobs
 from vintner.plans.catalog import DEFAULT_EXPERIMENT, DEFAULT_MODEL, latest_search_name
 from vintner.session import new_work_dir
@@ -149,6 +149,28 @@ def search_registration_job(
     return jobs.search_registration_job(t.lab_samples, t.experiments, store, t.model_versions, experiment_name, name, model_name, ws)[0]
 
 
+def halving_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten trials that start with small forests, of which the better half grows on in each round."""
+    return jobs.halving_search_job(Lake(spark, folder).lab_samples, f"{new_work_dir(spark, 'halving')}/model")
+
+
+def grade_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled samples ranked by how far their grade lies from what a model without them predicts."""
+    return unseen.grade_audit(Lake(spark, folder).lab_samples)
+
+
+def landing_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors on each month's exports of models trained on earlier months."""
+    return unseen.landing_backtest(Lake(spark, folder).lab_csv_lines)
+
+
+def measurement_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring rows with their single missing or unreadable measurement estimated from the other ones."""
+    t, ws = Lake(spark, folder), jobs.Workspace.create(spark, "repair")
+    jobs.write_table(repair.fit_repairs(t.lab_samples, ws.artifacts), f"{ws.root}/errors")
+    return repair.repaired(t.scoring_batches, ws.artifacts)
+
+
 def distribution_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     """How far each lot's feature distributions lie from those of the labelled samples."""
     t = Lake(spark, folder)
