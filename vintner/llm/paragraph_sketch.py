@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vintner.session import shared_dir
 
 #: Rounds of peeling in one plan, and plans before a table counts as too full; what is left is stored in between.
-ROUNDS, PLANS = 2, 5
+ROUNDS, PLANS = 3, 4
 #: Cells of the short table that is a text's printed fingerprint.
 PRINTED = 12
 #: Tries before a pair's digests are compared directly.
@@ -128,7 +128,7 @@ def differences(pairs: DataFrame) -> DataFrame:
 
 
 def with_successor(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` (``doc_id``, ``text``, ``digests``) with ``next_text`` and ``next_digests`` of the row after it by ``doc_id``.
+    """Every row of ``docs`` (``doc_id``, ``text``) with its ``digests`` and ``next_text`` and ``next_digests`` of the row after it by ``doc_id``.
 
     The last row's successor is the first.  Ids are cut into even ranges, one per
     task, and the first row of each range is also sent to the range before it, so
@@ -147,10 +147,11 @@ def with_successor(docs: DataFrame) -> DataFrame:
     sent = ranged.join(F.broadcast(firsts), "range").withColumn("is_first", least == F.col("first"))
     sent = sent.withColumn(
         "to", F.explode(F.expr("if(is_first, array(struct(range as part, 0 as guest), struct(guest as part, 1 as guest)), array(struct(range as part, 0 as guest)))"))
-    ).select("to.part", F.col("to.guest").alias("guest"), "order", "doc_id", "text", "digests")
+    ).select("to.part", F.col("to.guest").alias("guest"), "order", "doc_id", "text")
     follow = Window.partitionBy("part").orderBy("guest", F.col("doc_id").asc_nulls_last(), "order")
     return (
         sent.repartition(parts, "part")
+        .withColumn("digests", paragraph_digests(F.col("text")))
         .withColumns({"next_text": F.lead("text").over(follow), "next_digests": F.lead("digests").over(follow)})
         .where("guest = 0")
         .select("doc_id", "text", "digests", "next_text", "next_digests")
@@ -177,7 +178,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
     rows = (
-        with_successor(texts.withColumn("digests", paragraph_digests(F.col("text"))))
+        with_successor(texts)
         .withColumn("edited", edited)
         .select(
             "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
