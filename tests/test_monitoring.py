@@ -84,3 +84,17 @@ def test_each_validated_version_reports_its_own_error(spark, data_root, tmp_dir,
         scored = scoring.score_samples(samples, scoring.load_model(f"{tmp_dir}/{v}")).collect()
         assert found[v + 1] == pytest.approx(sum((r.quality - r.prediction) ** 2 for r in scored) / len(scored))
     assert found[4] is None
+
+
+def test_versions_that_share_an_artifact_are_scored_once(spark, data_root, tmp_dir, monkeypatch):
+    samples = spark.read.parquet(f"{data_root}/sf0.001/lab_samples.parquet")
+    split = training.training_split(samples, partitions=1)
+    training.fit_random_forest(split.train, 3, 5, 3).save(f"{tmp_dir}/shared")
+    split.unpersist()
+    loaded, load = [], scoring.load_model
+    monkeypatch.setattr(scoring, "load_model", lambda *a: loaded.append(a[0]) or load(*a))
+    monkeypatch.setattr(jobs, "VERSIONS_PER_PASS", 2)
+    found = jobs._version_mse(samples, [("m", v, f"{tmp_dir}/shared") for v in range(1, 8)], None).collect()
+    assert loaded == [f"{tmp_dir}/shared"]
+    assert sorted(r.model_version for r in found) == list(range(1, 8))
+    assert len({r.mse for r in found}) == 1 and found[0].mse > 0
