@@ -1,6 +1,8 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from vintner.operators import tracking
 
 T0 = dt.datetime(2026, 3, 1)
@@ -112,3 +114,24 @@ def test_filter_runs_by_hand(spark):
         ("c1", "p1", None, False), ("c3", "p2", "nightly", False),
     }
     assert len(found) == 5
+
+
+def test_registration_passes_over_searches_without_trials(spark, data_root, tmp_dir):
+    from vintner.plans import catalog, lifecycle
+
+    source = f"{data_root}/sf0.001"
+    before = catalog.latest_search_name(spark, source)
+    assert catalog.latest_search_to_register(spark, source) == before
+    for name in ("experiments", "runs", "run_metrics", "run_tags", "model_versions"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "runs":
+            # A made-up search that broke off before its first trial, later than all others.
+            known = table.join(spark.read.parquet(f"{source}/experiments.parquet").where(F.col("name") == catalog.DEFAULT_EXPERIMENT), "experiment_id", "left_semi")
+            later = known.select(table.columns).limit(1).withColumns({"run_uuid": F.lit("broken"), "start_time": F.lit("2100-01-01").cast("timestamp"), "lifecycle_stage": F.lit("active")})
+            table = table.unionByName(later)
+        if name == "run_tags":
+            table = table.unionByName(spark.createDataFrame([("broken", "mlflow.runName", "broken off")], "run_uuid string, key string, value string"))
+        table.write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert catalog.latest_search_name(spark, tmp_dir) == "broken off"
+    want = lifecycle.register_best_model(spark, source).collect()
+    assert lifecycle.register_best_model(spark, tmp_dir).collect() == want

@@ -144,6 +144,21 @@ def latest_search_name(spark: SparkSession, folder: str, experiment_name: str =
     return row[0][0] if row else None
 
 
+def latest_search_to_register(spark: SparkSession, folder: str, experiment_name: str = DEFAULT_EXPERIMENT) -> str | None:
+    """The name of the most recent search whose best parent run, by loss, has trials to choose from.
+
+    A search that broke off at once has a parent run and no trials.
+    """
+    t = Lake(spark, folder)
+    exp = t.experiments.where((F.col("name") == experiment_name) & (F.col("lifecycle_stage") == "active"))
+    runs = t.runs.join(exp.select("experiment_id"), "experiment_id", "left_semi")
+    trials = tracking.linked_runs(t.runs, t.run_tags).where("is_child").select(F.col("parent_run_id").alias("run_uuid"))
+    names = tracking.best_parent_run(runs, t.run_tags, t.run_metrics).join(trials, "run_uuid", "left_semi").select("run_name")
+    parents = tracking.linked_runs(runs, t.run_tags).where(~F.col("is_child")).join(names, "run_name", "left_semi")
+    row = parents.orderBy(F.col("start_time").desc(), F.col("run_uuid")).select("run_name").limit(1).collect()
+    return row[0][0] if row else None
+
+
 def filter_runs(spark: SparkSession, folder: str, experiment_name: str = DEFAULT_EXPERIMENT, run_name: str | None = None) -> DataFrame:
     t = Lake(spark, folder)
     name = run_name if run_name is not None else latest_search_name(spark, folder, experiment_name)

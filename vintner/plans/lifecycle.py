@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vintner.operators import features, registry, repair, tracking, training, unseen
 from vintner.plans import jobs
-from vintner.plans.catalog import DEFAULT_EXPERIMENT, DEFAULT_MODEL, latest_search_name
+from vintner.plans.catalog import DEFAULT_EXPERIMENT, DEFAULT_MODEL, latest_search_to_register
 from vintner.session import new_work_dir
 from vintner.sources.lake import Lake
 from vintner.sources.tables import OverwriteOfSourceError, overwrite_table as overwrite
@@ -213,9 +213,14 @@ def register_best_model(
     spark: SparkSession, folder: str, experiment_name: str = DEFAULT_EXPERIMENT,
     search_name: str | None = None, model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
-    """The best child of the latest named search registered as the model's next version; the registry is rewritten to a new location."""
+    """The best child of the named search registered as the model's next version; the registry is rewritten to a new location.
+
+    Without a name, the latest search that has trials is taken.
+    """
     t = Lake(spark, folder)
-    name = search_name if search_name is not None else latest_search_name(spark, folder, experiment_name)
+    name = search_name if search_name is not None else latest_search_to_register(spark, folder, experiment_name)
+    if name is None:
+        raise registry.NoMatchingRun(f"no named search with trials in experiment {experiment_name!r}")
     row, _ = jobs.register_best_model(
         t.experiments, t.runs, t.run_tags, t.run_metrics, t.model_versions,
         experiment_name, name, model_name, jobs.Workspace.create(spark, "register"),
