@@ -128,3 +128,20 @@ def test_exact_forest_predicts_cell_means(spark):
     m = training.holdout_metrics(model, train)
     brute = sum((r.label - means[(r.a, r.b)]) ** 2 for r in scored.collect()) / scored.count()
     assert m["mse"] == pytest.approx(brute, abs=1e-12)
+
+
+def test_partitions_grow_slower_than_large_tables():
+    assert [training.partitions_for(n) for n in (0, 1, 25_000, 60_000, 300_000)] == [1, 1, 1, 3, 12]
+    assert training.partitions_for(30_000_000) == 120
+    # A level of a forest shuffles every node's statistics once per partition.
+    assert training.partitions_for(30_000_000) <= 4 * training.partitions_for(3_000_000)
+
+
+def test_fits_store_no_node_ids(spark):
+    forest = training.forest_pipeline(3, 1, 2).getStages()[-1]
+    assert not forest.getCacheNodeIds()
+
+
+def test_large_fits_run_one_by_one(spark):
+    assert training.fits_at_once(spark, 1, 4) == 4
+    assert training.fits_at_once(spark, 100 * spark.sparkContext.defaultParallelism, 4) == 1
