@@ -28,8 +28,9 @@ def summarise(table: DataFrame, *keys: str) -> DataFrame:
     All features are summarised in one aggregate, so rows are not multiplied.
     """
     values, _ = scoring_numbers(table)
-    finite = [F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v) for v in values]
-    rows = table.select(*keys, *[v.alias(f) for f, v in zip(FEATURES, finite)])
+    # Cells are parsed once, before the numbers are judged.
+    numbers = table.select(*keys, *[v.alias(f) for f, v in zip(FEATURES, values)])
+    rows = numbers.select(*keys, *[F.when(~F.isnan(f) & (F.abs(f) != float("inf")), F.col(f)).alias(f) for f in FEATURES])
     found = rows.groupBy(*keys).agg(
         *[F.count(f).alias(f"_n_{f}") for f in FEATURES], *[F.kll_sketch_agg_double(f, SKETCH_SIZE).alias(f"_s_{f}") for f in FEATURES]
     )
