@@ -70,3 +70,9 @@ def test_profile_counts_add_up(spark):
     row = features.feature_profile(df).collect()[0]
     assert (row.n_rows, row.n_null, row.n_invalid, row.n_valid) == (4, 1, 1, 2)
     assert (row.min_value, row.max_value, row.mean_value) == (1.0, 3.0, 2.0)
+
+
+def test_sample_cells_are_parsed_once(spark, data_root):
+    samples = spark.read.parquet(f"{data_root}/sf0.001/lab_samples.parquet")
+    plan = features.sample_numbers(samples)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == len(MEASUREMENTS) + 1
