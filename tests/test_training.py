@@ -63,6 +63,21 @@ def test_scoring_binds_by_name_and_nulls_bad_rows(spark, samples, tmp_dir, data_
     assert n_null == unscorable_rows(batches).count()
 
 
+def test_scoring_parses_every_cell_once(spark, samples, data_root):
+    split = training.training_split(samples, partitions=2)
+    try:
+        model = training.fit_random_forest(split.train, 2, 5, 2)
+    finally:
+        split.unpersist()
+    batches = spark.read.parquet(f"{data_root}/sf0.01/scoring_batches.parquet")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = scoring.score_table(batches, model)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.upper().count("RLIKE") == len(MEASUREMENTS)
+
+
 def test_search_records_failures_without_stopping(spark, samples):
     split = training.training_split(samples, partitions=4)
     try:
