@@ -83,6 +83,17 @@ def test_repeating_the_last_state_adds_no_change(spark):
     assert sorted(map(str, history.registry_history(again).collect())) == sorted(map(str, changes.collect()))
 
 
+def test_history_of_repeated_and_incomplete_rows(spark):
+    rows = [(at(0), "m", 1, "None"), (at(0), None, 1, None), (at(1), "m", 1, None), (at(1), None, 1, "Production"), (at(1), "m", None, "Staging"), (None, "m", 1, "Staging")]
+    changes = history.registry_history(spark.createDataFrame(rows * 3, STATES).repartition(3))
+    found = {tuple(r) for r in changes.select("name", "version", F.hour("changed_at"), "previous_stage", "current_stage", F.hour("held_until"), "serving_version").collect()}
+    assert changes.count() == len(found) and found == {
+        ("m", 1, 0, None, "None", 1, None), ("m", 1, 1, "None", None, None, None),
+        (None, 1, 1, None, "Production", None, None), ("m", None, 1, None, "Staging", None, None),
+    }
+    assert history.registry_history(spark.createDataFrame([], STATES)).isEmpty()
+
+
 def test_unused_features_have_no_importance(spark, data_root, models):
     samples = Lake(spark, f"{data_root}/sf0.01").lab_samples
     blind = scoring.load_model(models[1])

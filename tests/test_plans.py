@@ -31,6 +31,13 @@ def test_grouped_reductions_aggregate_partially_before_shuffling(spark, data_roo
     assert "Aggregate" in plan[exchange:]  # the partial aggregate sits below the exchange
 
 
+def test_registry_history_shuffles_the_states_once(spark, data_root):
+    plan = plan_of(catalog.registry_history(spark, f"{data_root}/sf0.01"))
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert sum("version" in line for line in shuffled) == 1  # for the windows; repeated rows go without another one
+    assert not any("current_stage" in line for line in shuffled)
+
+
 def test_scoring_adds_no_shuffle_for_large_inputs(spark, data_root, tmp_dir):
     samples = spark.read.parquet(f"{data_root}/sf0.01/lab_samples.parquet")
     split = training.training_split(samples, partitions=2)
