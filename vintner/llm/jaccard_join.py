op9_jaccard_join: let similar sets meet only at the first gram they share

Symptom: Shuffle grew faster than the documents (power 1.21), because ever more unlike texts share a rare gram by chance, and like ones met again at each gram they share.
Evidence: At 0.51 GB the join kept 2,343,273 shared grams of sets, 6.7 times as many as at 0.10 GB, and found them by two shuffles of all prefix grams.
Fix: A gram's place and the sizes of its sets tell whether it can be the first one a similar pair shares. One window per gram keeps only those; no similar pair is lost.
Effect: at 0.6 GB of input CPU 697 -> 582 s, shuffle 1.81 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 239 -> 101 MB; at 6 GB of input CPU 4199 -> 2734 s, shuffle 38.26 -> 20.67 GB, spill 1.91 -> 0.00 GB, read 35.45 -> 33.89 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 721 -> 235 MB; with hot keys, at 0.6 GB of input CPU 561 -> 498 s, shuffle 0.66 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.98 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 135 -> 73 MB.

@@ -9,7 +9,9 @@ of the first few grams of each, whatever total order the grams stand in.
    documents share last, so prefixes hold rare grams.
 2. One pass turns each text into its set's id, its size, its prefix and a
    small histogram of the set.  Equal sets share an id, so copies cost one row.
-3. Of all sets that share a prefix gram, the one with the fewest rarer grams
+3. A similar pair needs to meet only once, at the first gram both share, so a
+   gram counts for a set only where its place and the sets' sizes allow that.
+   Of all sets that such a gram joins, the one with the fewest rarer grams
    is the hub: the version nearest to what they have in common.  Every set is
    compared with its likeliest hub, and the links found are merged into
    components.  Groups of thousands of near copies collapse here, at a cost that
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.llm.components import connected_components
@@ -133,8 +135,8 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
                 # Sets this similar share at least t / (1 + t) of their joint size.
                 least = -(-threshold_pct * (size[x] + size[y]) // (100 + threshold_pct))
                 keep = (100 * smaller >= threshold_pct * larger) & ((side[x] != side[y]) | (side[x] == 0))
-                # With one shared gram, at most all before it in one set and all after it in one set is shared too.
-                keep &= np.minimum(place[x], place[y]) + np.minimum(size[x] - place[x], size[y] - place[y]) >= least
+                # A pair counts where its first shared gram can be, so all it shares is at or after that gram in both sets.
+                keep &= np.minimum(size[x] - place[x], size[y] - place[y]) >= least
                 x, y, least = x[keep], y[keep], least[keep]
                 apart = np.abs(cells[x] - cells[y]).sum(axis=1)
                 keep = apart <= size[x] + size[y] - 2 * least
@@ -166,14 +168,20 @@ def _likely_pairs(units: DataFrame, threshold_pct: int, nearest: bool) -> DataFr
     )
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """``set_id``, ``place`` and ``gram`` of all prefix grams that several sets hold, with the gram's number of sets (``n_sets``).
+def _shared_postings(sets: DataFrame, threshold_pct: int) -> DataFrame:
+    """``set_id``, ``place`` and ``gram`` of all prefix grams that can be the first one that two similar sets share.
 
-    Most prefix grams are held by one set.  They are sorted out once and the rest is stored.
+    All that a set shares with another stands at or after the first shared gram, so
+    the gram's place bounds the size of the other set (``reach``).  Few grams pass;
+    most are held by one set, or by sets of too different sizes.
     """
-    postings = sets.select("set_id", F.posexplode("prefix").alias("place", "gram"))
-    several = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets")).where("n_sets > 1")
-    shared, folder = postings.join(several, "gram"), new_work_dir(sets.sparkSession, "gram-postings")
+    postings = sets.select("set_id", "n", F.posexplode("prefix").alias("place", "gram")).repartition("gram")  # before reach adds to the rows
+    reach = F.expr(f"{100 + threshold_pct} * (n - place) div {threshold_pct} - n")
+    by_size = Window.partitionBy("gram").orderBy("n")
+    smaller = F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("n")
+    larger = F.lead("n").over(by_size) <= reach
+    shared = postings.select("set_id", "place", "gram", (smaller | larger).alias("_met")).where("_met").drop("_met")
+    folder = new_work_dir(sets.sparkSession, "gram-postings")
     shared.write.parquet(folder)
     return sets.sparkSession.read.schema(shared.schema).parquet(folder)
 
@@ -208,10 +216,10 @@ def _nearest_hubs(postings: DataFrame, sets: DataFrame, threshold_pct: int) -> D
 def _block_units(postings: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """The sets of every gram that several components share, in pairs of blocks (``unit``), with all that the bounds need."""
     placed = postings.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    shared = placed.groupBy("gram").agg(F.first("n_sets").alias("n_sets"), F.min("root").alias("_low"), F.max("root").alias("_high"))
+    shared = placed.groupBy("gram").agg(F.count(F.lit(1)).alias("n_sets"), F.min("root").alias("_low"), F.max("root").alias("_high"))
     shared = shared.where("_low != _high").select("gram", F.ceil(F.col("n_sets") / BLOCK).cast("int").alias("blocks"))
     members = (
-        placed.drop("n_sets").join(shared, "gram")
+        placed.join(shared, "gram")
         .withColumn("mine", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
@@ -271,7 +279,7 @@ def similar_sets(docs: DataFrame, profiles: DataFrame, n: int, threshold_pct: in
     copied = copied.select(F.col("set_id").alias("_copied"), "_first").checkpoint()
     sets = filled.join(bounded_broadcast(copied), F.col("set_id") == F.col("_copied"), "left").where("_first is null or doc_id = _first")
     sets = sets.select("set_id", "doc_id", F.col("n_shingles").alias("n"), "prefix", "histogram")
-    postings = _shared_postings(sets)
+    postings = _shared_postings(sets, threshold_pct)
 
     tested, gram_sets = _nearest_hubs(postings, sets, threshold_pct).checkpoint(), new_work_dir(spark, "gram-sets")
     links = _verified(tested, docs, sets, n, threshold_pct, gram_sets, first=True)
